@@ -7,6 +7,8 @@ shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,3 +241,21 @@ def batch_transaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return run.written
 
+
+
+# -------------------------------------------------------- reference SQL ----
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """The plain-SQL statement of what query ``name`` returns.
+
+    Written for DuckDB over the same tables registered as views under their
+    table names; used by the tests as an independent check of each query.
+    """
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
