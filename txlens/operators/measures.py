@@ -60,7 +60,7 @@ def _status_entries(total: Column) -> Column:
             F.struct(
                 F.lit(s).alias("transaction_status"),
                 F.col(f"_n_{s}").alias("transactions"),
-                (F.col(f"_n_{s}") / total).alias("share"),
+                F.try_divide(F.col(f"_n_{s}"), total).alias("share"),
             )
             for s in VALID_STATUSES
         ]

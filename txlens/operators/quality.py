@@ -46,16 +46,6 @@ def _type_rows(schema: T.StructType, expected: dict[str, str]) -> list[tuple[str
     return [(name, exp, actual.get(name), actual.get(name) == exp) for name, exp in expected.items()]
 
 
-CONFORMANCE_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("expected_type", T.StringType(), False),
-        T.StructField("actual_type", T.StringType(), True),
-        T.StructField("matches", T.BooleanType(), False),
-    ]
-)
-
-
 def schema_conformance(
     spark: SparkSession,
     schema: T.StructType,
@@ -65,10 +55,20 @@ def schema_conformance(
 
     Rows are (column_name, expected_type, actual_type, matches); actual_type
     is NULL for a missing column, and names match exactly. Columns outside
-    the contract are ignored. Reads no data rows: ``schema`` is metadata.
+    the contract are ignored. Reads no data rows: ``schema`` is metadata, and
+    the rows are literals evaluated in the JVM (no Python worker).
     """
     expected = dict(expected or CONTRACT_TYPE_NAMES)
-    return spark.createDataFrame(_type_rows(schema, expected), CONFORMANCE_SCHEMA)
+    entries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(exp).alias("expected_type"),
+            F.lit(act).cast("string").alias("actual_type"),
+            F.lit(match).alias("matches"),
+        )
+        for name, exp, act, match in _type_rows(schema, expected)
+    ]
+    return _rows_from_one_row_aggregate(spark.range(1), entries)
 
 
 def quality_report(df: DataFrame, expected: dict[str, str] | None = None) -> DataFrame:

@@ -302,7 +302,7 @@ def running_status_share(drops: DataFrame, output: str, checkpoint: str, until_d
         total = snapshot.agg(F.sum("transactions").alias("_all"))
         return (
             snapshot.crossJoin(F.broadcast(total))
-            .select(STATUS, "transactions", (F.col("transactions") / F.col("_all")).alias("share"))
+            .select(STATUS, "transactions", F.try_divide(F.col("transactions"), F.col("_all")).alias("share"))
         )
 
     return _running(agg, output, checkpoint, until_done, finish)
