@@ -8,6 +8,7 @@ from txlens.functions.rules import (
     outcome,
     rejection_flags,
     status_is_allowed,
+    valid_filter,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "outcome",
     "rejection_flags",
     "status_is_allowed",
+    "valid_filter",
 ]

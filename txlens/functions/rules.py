@@ -39,6 +39,18 @@ def is_valid(status: str = STATUS, amount: str = AMOUNT) -> Column:
     return status_is_allowed(status) & amount_is_usable(amount)
 
 
+def valid_filter(status: str = STATUS, amount: str = AMOUNT) -> Column:
+    """The validity rule written for ``where``: a plain conjunction.
+
+    A filter treats NULL as false, so no ``coalesce`` is needed, and leaving
+    it out lets Catalyst push ``IN``, ``IS NOT NULL``, ``>`` and ``<`` into the
+    file scan (row-group statistics skip data that cannot match). Use
+    :func:`is_valid` wherever the value itself is kept or negated.
+    """
+    a = F.col(amount)
+    return F.col(status).isin(*VALID_STATUSES) & a.isNotNull() & ~F.isnan(a) & (a > F.lit(0)) & (a < F.lit(_INF))
+
+
 def is_failed(status: str = STATUS) -> Column:
     """Status is 'Failed' (exact match); NULL gives false."""
     return F.coalesce(F.col(status) == F.lit(FAILED_STATUS), F.lit(False))

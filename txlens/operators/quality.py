@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.contract import CONTRACT_COLUMNS, CONTRACT_TYPE_NAMES, CURATED, REJECTED
-from txlens.functions.rules import is_valid, outcome, rejection_flags
+from txlens.functions.rules import is_valid, outcome, rejection_flags, valid_filter
 
 OUTCOME = "outcome"
 
@@ -125,7 +125,7 @@ def mark_outcome(df: DataFrame) -> DataFrame:
 
 def valid_rows(df: DataFrame) -> DataFrame:
     """The curated side of the split: rows passing the validity rule."""
-    return df.where(is_valid())
+    return df.where(valid_filter())
 
 
 def rejected_rows(df: DataFrame) -> DataFrame:

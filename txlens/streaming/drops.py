@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, EVENT_TIME, STATUS
-from txlens.functions.rules import is_failed, is_valid, outcome
+from txlens.functions.rules import is_failed, is_valid, outcome, valid_filter
 from txlens.operators import measures
 
 DROP_KEYS = ("drop_id", "landed_at")
@@ -271,14 +271,14 @@ def _running(aggregate: DataFrame, output: str, checkpoint: str, until_done: boo
 
 def running_sales_by_region(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True):
     """Running total_sales per region of valid rows."""
-    agg = measures.sales_by(drops.where(is_valid()), "region")
+    agg = measures.sales_by(drops.where(valid_filter()), "region")
     return _running(agg, output, checkpoint, until_done)
 
 
 def running_failure_rate(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True):
     """Running total and failed counts per region; ratio on each snapshot."""
     agg = (
-        drops.where(is_valid())
+        drops.where(valid_filter())
         .groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
@@ -296,7 +296,7 @@ def running_failure_rate(drops: DataFrame, output: str, checkpoint: str, until_d
 
 def running_status_share(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True):
     """Running rows per status of valid rows; share on each snapshot."""
-    agg = drops.where(is_valid()).groupBy(STATUS).agg(F.count(F.lit(1)).alias("transactions"))
+    agg = drops.where(valid_filter()).groupBy(STATUS).agg(F.count(F.lit(1)).alias("transactions"))
 
     def finish(snapshot: DataFrame) -> DataFrame:
         total = snapshot.agg(F.sum("transactions").alias("_all"))
@@ -311,7 +311,7 @@ def running_status_share(drops: DataFrame, output: str, checkpoint: str, until_d
 def running_top_products(drops: DataFrame, output: str, checkpoint: str, k: int = 10, until_done: bool = True):
     """Running units and revenue per product; the top ``k`` on each snapshot."""
     agg = (
-        drops.where(is_valid())
+        drops.where(valid_filter())
         .groupBy(*measures.PRODUCT_KEYS)
         .agg(F.count(F.lit(1)).alias("units_sold"), F.sum(AMOUNT).alias("revenue"))
     )
