@@ -13,6 +13,7 @@ reads the written curated rows, which cuts the lineage back to the raw files.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -150,10 +151,14 @@ def write_metrics(valid: DataFrame, root: str | None, k: int = 10, minutes: int
     if not root:
         log.info("no metrics root set; metric tables not written")
         return {}
-    paths = {}
-    for name, table in metric_tables(valid, k, minutes).items():
-        paths[name] = write_dataset(table, f"{root.rstrip('/')}/{name}")
-    return paths
+    # The four writes are independent jobs, each reading only its own
+    # columns; submitting them together lets the scheduler overlap them.
+    tables = metric_tables(valid, k, minutes)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {
+            name: pool.submit(write_dataset, table, f"{root.rstrip('/')}/{name}") for name, table in tables.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
 
 
 def metric_counts(spark: SparkSession, paths: dict[str, str], name_col: str = "table_name") -> DataFrame:
