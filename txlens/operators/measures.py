@@ -174,3 +174,16 @@ def scorecard_by(df: DataFrame, key: str | list[str] = "region", amount: str = A
             (F.col("_pending") / F.col("total_transactions")).alias("pending_share"),
         )
     )
+
+
+def daily_sales_by(df: DataFrame, key: str = "region", time_col: str = "transaction_datetime") -> DataFrame:
+    """Per key and UTC day: total_sales and transactions of the rows.
+
+    Days are [00:00, next 00:00) UTC (``F.window`` on the instant, so the
+    session time zone does not shift them); rows without a time are left out.
+    """
+    return (
+        df.where(F.col(time_col).isNotNull())
+        .groupBy(F.col(key), F.window(time_col, "1 day").start.alias("day_start"))
+        .agg(F.sum(AMOUNT).alias("total_sales"), F.count(F.lit(1)).alias("transactions"))
+    )

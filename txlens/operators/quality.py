@@ -6,11 +6,12 @@ one tiny final merge), so they cost one scan of the columns they read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.contract import CONTRACT_COLUMNS, CONTRACT_TYPE_NAMES, CURATED, REJECTED
+from txlens.operators.timeline import bucket_start
 from txlens.functions.rules import is_valid, outcome, rejection_flags, valid_filter
 
 OUTCOME = "outcome"
@@ -146,3 +147,63 @@ __all__ = [
     "schema_conformance",
     "valid_rows",
 ]
+
+
+def repeated_rows_by(df: DataFrame, key: str = "region", time_col: str = "transaction_datetime") -> DataFrame:
+    """Exact repeats per key and UTC day: rows, distinct_rows, repeated_rows.
+
+    Rows are compared on every column, NULLs equal. The first aggregation
+    collapses identical rows (its key is the whole row, so no value is hot);
+    the second sums per key and day. ``day_start`` is the UTC midnight of the
+    row's time, NULL for rows without one.
+    """
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    day = bucket_start(time_col, 24 * 60)
+    return (
+        copies.groupBy(F.col(key), day.alias("day_start"))
+        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+    )
+
+
+def label_variants(df: DataFrame, column: str = "region") -> DataFrame:
+    """Labels that differ only in case or surrounding spaces.
+
+    One row per raw value whose normalised form (lower case, trimmed) has
+    more than one raw spelling: (label_key, <column>, rows).
+    """
+    w = Window.partitionBy("label_key")
+    return (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.lower(F.trim(F.col(column))).alias("label_key"), F.col(column))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("_spellings", F.count(F.lit(1)).over(w))
+        .where(F.col("_spellings") > 1)
+        .drop("_spellings")
+    )
+
+
+def category_conflicts(df: DataFrame, product: str = "product_id", category: str = "product_category") -> DataFrame:
+    """Products filed under more than one category.
+
+    Per product with two or more non-NULL categories: categories (how many),
+    usual_category (the most frequent, ties by name), usual_rows and
+    other_rows. Counting happens per (product, category) first, so a hot
+    product is one partial row per task before the window.
+    """
+    per = (
+        df.where(F.col(product).isNotNull() & F.col(category).isNotNull())
+        .groupBy(product, category)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    w = Window.partitionBy(product)
+    ranked = per.withColumn(
+        "_rank", F.row_number().over(w.orderBy(F.col("_n").desc(), F.col(category).asc()))
+    ).withColumn("categories", F.count(F.lit(1)).over(w)).withColumn("_all", F.sum("_n").over(w))
+    return ranked.where((F.col("_rank") == 1) & (F.col("categories") > 1)).select(
+        product,
+        "categories",
+        F.col(category).alias("usual_category"),
+        F.col("_n").alias("usual_rows"),
+        (F.col("_all") - F.col("_n")).alias("other_rows"),
+    )

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.contract import EVENT_TIME, REGION
 from txlens.functions.rules import is_failed
 
 
+def bucket_start(time_col: str, minutes: int) -> Column:
+    """Start of the time's ``minutes``-wide bucket, aligned to the epoch (UTC).
+
+    Integer arithmetic on epoch microseconds; a NULL time gives NULL (where
+    ``F.window`` would drop the row).
+    """
+    width = minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col(time_col))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+
+
 def failure_buckets(
     df: DataFrame,
     minutes: int = 60,

@@ -15,8 +15,13 @@ from pyspark.sql import types as T
 from txlens.contract import CONTRACT_SCHEMA
 
 
-def conform_to_contract(df: DataFrame, schema: T.StructType = CONTRACT_SCHEMA) -> DataFrame:
-    """``df`` with exactly the contract's columns and types, in contract order."""
+def conform_to_contract(
+    df: DataFrame, schema: T.StructType = CONTRACT_SCHEMA, extra: list[str] | None = None
+) -> DataFrame:
+    """``df`` with exactly the contract's columns and types, in contract order.
+
+    Columns named in ``extra`` are kept unchanged after the contract's.
+    """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
@@ -26,4 +31,5 @@ def conform_to_contract(df: DataFrame, schema: T.StructType = CONTRACT_SCHEMA) -
             cols.append(F.col(f"`{field.name}`"))
         else:
             cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+    cols += [F.col(f"`{c}`") for c in (extra or [])]
     return df.select(*cols)
