@@ -128,8 +128,23 @@ def account_drops(drops: DataFrame, output: str, checkpoint: str, until_done: bo
 
 
 def read_accounting(spark: SparkSession, output: str) -> DataFrame:
+    """One row per drop_id: its first landing time and summed counts.
+
+    A drop_id delivered as more than one file (landed at different times)
+    is counted over all its files.
+    """
     schema = "drop_id bigint, landed_at timestamp, rows bigint, curated bigint, rejected bigint, batch_id bigint"
-    return spark.read.schema(schema).parquet(output).drop(BATCH)
+    return (
+        spark.read.schema(schema)
+        .parquet(output)
+        .groupBy("drop_id")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.sum("rows").alias("rows"),
+            F.sum("curated").alias("curated"),
+            F.sum("rejected").alias("rejected"),
+        )
+    )
 
 
 # -------------------------------------------------------------- lateness ----
@@ -196,8 +211,8 @@ def track_lateness(
     """Failure buckets that discard late rows, and late rows per drop.
 
     Per micro-batch this writes: the failed counts per key and bucket of its
-    valid, on-time, Failed rows with a time; the late rows per drop (count and
-    oldest time); and the running maximum event time.
+    valid, on-time, Failed rows with a time; per drop file its late rows
+    (count, 0 included, and oldest time); and the running maximum event time.
     """
     paths = LatenessPaths(root)
     spark = drops.sparkSession
@@ -213,10 +228,9 @@ def track_lateness(
             buckets = counted.groupBy(
                 F.col(key), F.window(EVENT_TIME, f"{minutes} minutes").start.alias("bucket_start")
             ).agg(F.count(F.lit(1)).alias("failed_count"))
-            late = (
-                flagged.where(F.col("_late"))
-                .groupBy(*DROP_KEYS)
-                .agg(F.count(F.lit(1)).alias("late_rows"), F.min(EVENT_TIME).alias("oldest"))
+            late = flagged.groupBy(*DROP_KEYS).agg(
+                F.count_if(F.col("_late")).alias("late_rows"),
+                F.min(F.when(F.col("_late"), F.col(EVENT_TIME))).alias("oldest"),
             )
             _write_partition(buckets.withColumn(BATCH, F.lit(batch_id)), paths.buckets, [BATCH])
             _write_partition(late.withColumn(BATCH, F.lit(batch_id)), paths.late, [BATCH])
@@ -242,8 +256,19 @@ def read_failure_buckets(spark: SparkSession, root: str, key: str = "region") ->
 
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per drop_id with late rows: first landing, late_rows, oldest."""
     schema = "drop_id bigint, landed_at timestamp, late_rows bigint, oldest timestamp, batch_id bigint"
-    return spark.read.schema(schema).parquet(LatenessPaths(root).late).drop(BATCH)
+    return (
+        spark.read.schema(schema)
+        .parquet(LatenessPaths(root).late)
+        .groupBy("drop_id")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.sum("late_rows").alias("late_rows"),
+            F.min("oldest").alias("oldest"),
+        )
+        .where(F.col("late_rows") > 0)
+    )
 
 
 # -------------------------------------------------------- running totals ----
