@@ -44,7 +44,7 @@ def test_whole_run_and_rerun_give_same_outputs(spark, scratch):
         "failed_ratio": 4, "failed_by_interval": 4,
     }
     assert all(r["matches"] for r in first.reconciliation)
-    assert [r["region"] for r in first.spikes["threshold"].collect()] == [None]
+    assert [r["region"] for r in first.spikes["threshold"]] == [None]
     snapshot = [tuple(r) for r in spark.read.parquet(f"{metrics_root}/failed_by_interval").collect()]
     # Rerun over the same outputs (as after an interrupted run): same result.
     second = jobs.run_batch(spark, src, "csv", split_root, metrics_root)

@@ -38,25 +38,7 @@ def sample_summary(valid: DataFrame, n: int = 1000) -> DataFrame:
     )
 
 
-def reconcile(
-    valid: DataFrame,
-    sales: DataFrame,
-    rates: DataFrame,
-    tolerance: float = 1e-9,
-) -> DataFrame:
-    """Whole-table totals of valid rows against the per-group metric tables.
-
-    Three rows (check, expected, actual, matches): 'rows' is the valid row
-    count against the sum of total_transactions, 'failures' the valid Failed
-    rows against the sum of failed_transactions, 'amount' the sum of amounts
-    against the sum of total_sales. They match when they differ by at most
-    ``tolerance * max(1, |expected|)``. Each side is a one-row aggregate.
-    """
-    whole = valid.agg(
-        F.count(F.lit(1)).cast("double").alias("e_rows"),
-        F.count_if(F.col(STATUS) == F.lit(FAILED_STATUS)).cast("double").alias("e_failures"),
-        F.coalesce(F.sum(AMOUNT), F.lit(0.0)).cast("double").alias("e_amount"),
-    )
+def _compare(whole: DataFrame, sales: DataFrame, rates: DataFrame, tolerance: float) -> DataFrame:
     by_sales = sales.agg(F.coalesce(F.sum("total_sales"), F.lit(0.0)).cast("double").alias("a_amount"))
     by_rates = rates.agg(
         F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("double").alias("a_rows"),
@@ -78,3 +60,44 @@ def reconcile(
         F.abs(F.col("expected") - F.col("actual"))
         <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("expected"))),
     )
+
+
+def reconcile_known(
+    sales: DataFrame,
+    rates: DataFrame,
+    rows: int,
+    failures: int,
+    amount: float | None,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """As :func:`reconcile`, with the whole-table totals already known (for
+    example observed while the valid rows were written), so the valid rows
+    are not scanned again."""
+    whole = sales.sparkSession.range(1).select(
+        F.lit(float(rows)).alias("e_rows"),
+        F.lit(float(failures)).alias("e_failures"),
+        F.lit(float(amount or 0.0)).alias("e_amount"),
+    )
+    return _compare(whole, sales, rates, tolerance)
+
+
+def reconcile(
+    valid: DataFrame,
+    sales: DataFrame,
+    rates: DataFrame,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """Whole-table totals of valid rows against the per-group metric tables.
+
+    Three rows (check, expected, actual, matches): 'rows' is the valid row
+    count against the sum of total_transactions, 'failures' the valid Failed
+    rows against the sum of failed_transactions, 'amount' the sum of amounts
+    against the sum of total_sales. They match when they differ by at most
+    ``tolerance * max(1, |expected|)``. Each side is a one-row aggregate.
+    """
+    whole = valid.agg(
+        F.count(F.lit(1)).cast("double").alias("e_rows"),
+        F.count_if(F.col(STATUS) == F.lit(FAILED_STATUS)).cast("double").alias("e_failures"),
+        F.coalesce(F.sum(AMOUNT), F.lit(0.0)).cast("double").alias("e_amount"),
+    )
+    return _compare(whole, sales, rates, tolerance)

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.contract import CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_TYPE_NAMES, CURATED, REJECTED
-from txlens.functions.rules import is_valid
+from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_TYPE_NAMES, CURATED, REJECTED
+from txlens.functions.rules import is_failed, is_valid
 from txlens.operators.measures import failure_rate_by, sales_by, top_products
-from txlens.operators.outliers import spikes_percentile, spikes_stddev, spikes_threshold
+from txlens.operators.outliers import detect_spikes
 from txlens.operators.quality import OUTCOME, mark_outcome
 from txlens.operators.timeline import failure_timeline
-from txlens.operators.verification import reconcile
+from txlens.operators.verification import reconcile_known
 from txlens.sources.readers import read_transactions, stored_schema
 from txlens.sources.writers import write_dataset
 
@@ -48,6 +48,8 @@ def profile_metrics(columns: list[str] | None = None) -> list:
         F.count(F.lit(1)).alias("ingested"),
         F.count_if(valid).alias("valid"),
         F.count_if(~valid).alias("rejected"),
+        F.count_if(valid & is_failed()).alias("valid_failed"),
+        F.sum(F.when(valid, F.col(AMOUNT))).alias("valid_amount"),
     ]
 
 
@@ -58,6 +60,8 @@ class SplitResult:
     root: str
     null_counts: dict[str, int]
     accounting: dict[str, int]
+    valid_failed: int = 0
+    valid_amount: float | None = None
 
     def side(self, spark: SparkSession, outcome: str) -> DataFrame:
         return read_side(spark, self.root, outcome)
@@ -91,7 +95,7 @@ def split_and_write(df: DataFrame, root: str) -> SplitResult:
     nulls = {k.split(":", 1)[1]: int(v) for k, v in got.items() if k.startswith("null:")}
     accounting = {k: int(got[k]) for k in ("ingested", "valid", "rejected")}
     log.info("ingested=%d valid=%d rejected=%d", accounting["ingested"], accounting["valid"], accounting["rejected"])
-    return SplitResult(root, nulls, accounting)
+    return SplitResult(root, nulls, accounting, int(got["valid_failed"]), got["valid_amount"])
 
 
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +185,7 @@ class BatchRun:
     split: SplitResult
     type_check: list[tuple[str, str, str | None, bool]]
     metric_paths: dict[str, str]
-    spikes: dict[str, DataFrame] = field(default_factory=dict)
+    spikes: dict[str, list] = field(default_factory=dict)
     reconciliation: list = field(default_factory=list)
     written: DataFrame | None = None
 
@@ -221,7 +225,9 @@ def run_batch(
     writing the curated/rejected split; compute and write the four metric
     tables from the written curated rows; run the three spike detectors on
     the written failure-ratio table (computed once, read by all three);
-    reconcile totals against the written metric tables.
+    reconcile the observed totals of valid rows against the written metric
+    tables. The raw input is scanned once and the curated rows once per
+    metric table (each reading only its columns).
     """
     type_check = _type_check(spark, input_path, source_format.lower())
     split = ingest(spark, input_path, source_format, split_root, partitions)
@@ -229,14 +235,18 @@ def run_batch(
     metric_paths = write_metrics(valid, metrics_root, k, minutes)
     run = BatchRun(split=split, type_check=type_check, metric_paths=metric_paths)
     if metric_paths:
+        # The failure-ratio table is read from its written copy, once, by
+        # all three detectors; the flagged rows are few (at most one per region).
         rates = spark.read.parquet(metric_paths["failed_ratio"])
-        run.spikes = {
-            "threshold": spikes_threshold(rates, spike_threshold),
-            "stddev": spikes_stddev(rates, spike_multiplier),
-            "percentile": spikes_percentile(rates, spike_percentile),
-        }
+        flagged = detect_spikes(rates, spike_threshold, spike_multiplier, spike_percentile).collect()
+        run.spikes = {d: [r for r in flagged if r["detector"] == d] for d in ("threshold", "stddev", "percentile")}
+        for row in flagged:
+            log.warning("spike (%s): region %r failure ratio %s", row["detector"], row["region"], row["failed_ratio"])
+        # Whole-table totals were observed while the curated rows were written.
         sales = spark.read.parquet(metric_paths["sales_by_region"])
-        run.reconciliation = reconcile(valid, sales, rates).collect()
+        run.reconciliation = reconcile_known(
+            sales, rates, split.accounting["valid"], split.valid_failed, split.valid_amount
+        ).collect()
         for row in run.reconciliation:
             if not row["matches"]:
                 log.warning("reconciliation %s: expected %s, got %s", row["check"], row["expected"], row["actual"])
