@@ -25,6 +25,7 @@ not depend on how many drops a micro-batch holds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,17 +70,34 @@ def _write_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
+# Partitions of each micro-batch's shuffles and of the aggregation state.
+# Every shuffle here carries partial aggregates (one row per key and task)
+# over few keys (regions, statuses, drops, products), so a handful suffices
+# whatever the data volume. Spark keeps the value in the checkpoint, so a
+# restarted query keeps its state layout.
+STREAM_PARTITIONS = 8
+
+
+def _run(writer, checkpoint: str, until_done: bool, partitions: int = STREAM_PARTITIONS) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    # The query copies the session's settings when it starts, so the value
+    # applies to this query only and the session's own is restored at once.
+    spark.conf.set(key, str(partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     if until_done:
         query.awaitTermination()
     return query
@@ -173,7 +191,7 @@ def _with_late_flag(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
     """Rows of a micro-batch with ``_late``, plus the micro-batch's high-water row."""
     prior = None
     if batch_id > 0:
-        prev = _read_or_none(spark, f"{paths.high_water}/{BATCH}={batch_id - 1}")
+        prev = _read_or_none(spark, f"{paths.high_water}/{BATCH}={batch_id - 1}", "high_water timestamp")
         if prev is not None:
             prior = prev.agg(F.max("high_water").alias("_prior"))
     per_drop = batch.groupBy(*DROP_KEYS).agg(F.max(EVENT_TIME).alias("_drop_max"))
@@ -232,11 +250,17 @@ def track_lateness(
                 F.count_if(F.col("_late")).alias("late_rows"),
                 F.min(F.when(F.col("_late"), F.col(EVENT_TIME))).alias("oldest"),
             )
-            _write_partition(buckets.withColumn(BATCH, F.lit(batch_id)), paths.buckets, [BATCH])
-            _write_partition(late.withColumn(BATCH, F.lit(batch_id)), paths.late, [BATCH])
-            # Written last: a replay after a failure recomputes the same
-            # cutoffs, since this batch's high-water row is not read by it.
-            _write_partition(high_water.withColumn(BATCH, F.lit(batch_id)), paths.high_water, [BATCH])
+            # Three independent writes of small aggregates, run together. A
+            # replay of this micro-batch reads only the previous batch's
+            # high-water row, so the order of these writes does not matter.
+            outputs = [(buckets, paths.buckets), (late, paths.late), (high_water, paths.high_water)]
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                done = [
+                    pool.submit(_write_partition, df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
+                    for df, path in outputs
+                ]
+                for future in done:
+                    future.result()
             flagged.unpersist()
         finally:
             batch.unpersist()
