@@ -84,3 +84,15 @@ def test_approximate_percentile_within_rank_band(spark, data_root):
     cut = min(r for r, p in ratios if p in got)
     assert cut in allowed
     assert got == {p for r, p in ratios if r >= cut}
+
+
+def test_command_line_runs_the_batch(spark, scratch):
+    from txlens.__main__ import main
+
+    summary = main([
+        "--input", write_edge_csv(scratch), "--format", "csv",
+        "--split-root", os.path.join(scratch, "split"), "--metrics-root", os.path.join(scratch, "metrics"),
+    ])
+    assert summary["accounting"] == {"ingested": 16, "valid": 10, "rejected": 6}
+    assert summary["written"]["failed_by_interval"] == 4
+    assert summary["spikes"]["threshold"] == [None]
