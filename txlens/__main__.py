@@ -1,9 +1,11 @@
-"""Command line for the whole batch run, e.g. under spark-submit:
+"""Command line for the whole batch run:
 
-    spark-submit --py-files txlens.zip -m txlens \\
-        --input s3://bucket/exports/ --format parquet \\
+    python -m txlens --input s3://bucket/exports/ --format parquet \\
         --split-root s3://bucket/out/split --metrics-root s3://bucket/out/analytics
 
+or, on a cluster, ``spark-submit --py-files txlens.zip txlens/__main__.py``
+with the same arguments.
+
 Prints one JSON summary: counts, written datasets, spikes and reconciliation.
 """
 
