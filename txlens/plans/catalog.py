@@ -54,6 +54,21 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_reasons(purchases(spark, tables_dir))
 
 
+def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated side of the export: rows passing the validity rule."""
+    return valid_purchases(spark, tables_dir)
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected side of the export: every row failing the rule."""
+    return quality.rejected_rows(purchases(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of each contract column of the export."""
+    return quality.null_profile(purchases(spark, tables_dir))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the export as stored (its own schema, not the contract's)."""
     return quality.quality_report(spark.read.parquet(table_path(tables_dir, PURCHASES)))
