@@ -1,16 +1,27 @@
 """Physical-plan properties that matter at scale."""
 
+import contextlib
+import io
+
 import pytest
 
 from txlens.plans import catalog
 
 
+def _explain(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explain(df, "simple")
 
 
 def optimized_of(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    text = _explain(df, "extended")
+    return text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
 
 
 @pytest.fixture(scope="module")

@@ -85,10 +85,14 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
 STREAM_PARTITIONS = 8
 
 
-def _run(writer, checkpoint: str, until_done: bool, partitions: int = STREAM_PARTITIONS) -> StreamingQuery:
+def _run(
+    source: DataFrame, writer, checkpoint: str, until_done: bool, partitions: int = STREAM_PARTITIONS
+) -> StreamingQuery:
+    """Start ``writer`` (built on ``source``) with its checkpoint; with
+    ``until_done`` process everything available, then stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="10 seconds")
-    spark = SparkSession.getActiveSession()
+    spark = source.sparkSession
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     # The query copies the session's settings when it starts, so the value
@@ -118,7 +122,7 @@ def ingest_drops(drops: DataFrame, output: str, checkpoint: str, until_done: boo
         marked = batch.select(*DROP_KEYS, *CONTRACT_COLUMNS, outcome().alias("outcome"), F.lit(batch_id).alias(BATCH))
         _write_partition(marked, output, ["outcome", BATCH])
 
-    return _run(drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
+    return _run(drops, drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -142,7 +146,7 @@ def account_drops(drops: DataFrame, output: str, checkpoint: str, until_done: bo
         )
         _write_partition(counts.withColumn(BATCH, F.lit(batch_id)), output, [BATCH])
 
-    return _run(drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
+    return _run(drops, drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 
 
 def read_accounting(spark: SparkSession, output: str) -> DataFrame:
@@ -265,7 +269,7 @@ def track_lateness(
         finally:
             batch.unpersist()
 
-    return _run(drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
+    return _run(drops, drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 
 
 def read_failure_buckets(spark: SparkSession, root: str, key: str = "region") -> DataFrame:
@@ -315,7 +319,7 @@ def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
 
 def _running(aggregate: DataFrame, output: str, checkpoint: str, until_done: bool, finish=None):
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output, finish))
-    return _run(writer, checkpoint, until_done)
+    return _run(aggregate, writer, checkpoint, until_done)
 
 
 def running_sales_by_region(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True):
