@@ -195,9 +195,12 @@ def _with_late_flag(spark: SparkSession, batch: DataFrame, batch_id: int, paths:
     """Rows of a micro-batch with ``_late``, plus the micro-batch's high-water row."""
     prior = None
     if batch_id > 0:
+        # Written by the previous micro-batch before it committed; if it is
+        # missing the lateness state is lost, and reading fails loudly.
         prev = _read_or_none(spark, f"{paths.high_water}/{BATCH}={batch_id - 1}", "high_water timestamp")
-        if prev is not None:
-            prior = prev.agg(F.max("high_water").alias("_prior"))
+        if prev is None:
+            raise RuntimeError(f"high-water state of micro-batch {batch_id - 1} is missing under {paths.high_water}")
+        prior = prev.agg(F.max("high_water").alias("_prior"))
     per_drop = batch.groupBy(*DROP_KEYS).agg(F.max(EVENT_TIME).alias("_drop_max"))
     # Drops of one micro-batch are few (at most drops_per_batch), so this
     # ordered window over them is small.
