@@ -1,4 +1,4 @@
-"""Every query with a plain-SQL statement returns what DuckDB returns for it."""
+"""Every query with an SQL statement returns what DuckDB returns for that statement."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows, duckdb_rows
 from txlens.plans import catalog
 
-NAMES = catalog.reference_sql_names()
+NAMES = catalog.sql_statement_names()
 
 
 def _dirs():
@@ -20,8 +20,8 @@ def _dirs():
 
 @pytest.mark.parametrize("tables_dir", _dirs(), ids=lambda d: d.rsplit("/", 1)[-1])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, name, tables_dir):
+def test_query_matches_sql_statement(spark, name, tables_dir):
     df = getattr(catalog, name)(spark, tables_dir)
-    cols, expected = duckdb_rows(tables_dir, catalog.reference_sql(name))
+    cols, expected = duckdb_rows(tables_dir, catalog.sql_statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)

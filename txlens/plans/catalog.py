@@ -292,12 +292,12 @@ def batch_transaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# -------------------------------------------------------- reference SQL ----
+# ------------------------------------------------------- SQL statements ----
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of what query ``name`` returns.
 
     Written for DuckDB over the same tables registered as views under their
@@ -306,5 +306,5 @@ def reference_sql(name: str) -> str:
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
