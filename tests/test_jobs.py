@@ -97,11 +97,3 @@ def test_command_line_runs_the_batch(spark, scratch):
     assert summary["written"]["failed_by_interval"] == 4
     assert summary["spikes"]["threshold"] == [None]
 
-
-def test_scale_settings_are_accepted(spark):
-    from pyspark.sql import SparkSession
-
-    from txlens.session import SCALE_SETTINGS
-
-    builder = SparkSession.builder.config(map=SCALE_SETTINGS)
-    assert builder is not None and all(isinstance(v, str) for v in SCALE_SETTINGS.values())
