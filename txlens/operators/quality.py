@@ -119,6 +119,18 @@ def rejection_reasons(df: DataFrame) -> DataFrame:
     return _rows_from_one_row_aggregate(counts, entries)
 
 
+def rejection_reasons_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows breaking each validity rule per key: (key, reason, rows).
+
+    Every key present gets all five reasons, zero counts included. One
+    grouped aggregation of conditional counts, unpivoted per group.
+    """
+    flags = rejection_flags()
+    counts = df.groupBy(key).agg(*[F.count_if(cond).alias(name) for name, cond in flags.items()])
+    entries = [F.struct(F.lit(name).alias("reason"), F.col(name).alias("rows")) for name in flags]
+    return counts.select(key, F.inline(F.array(*entries)))
+
+
 def mark_outcome(df: DataFrame) -> DataFrame:
     """Add ``outcome``: 'curated' for valid rows, 'rejected' for the rest."""
     return df.withColumn(OUTCOME, outcome())
