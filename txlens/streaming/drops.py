@@ -113,22 +113,21 @@ def _run(
 def ingest_drops(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Validate each row and append it to ``output/outcome=curated|rejected``.
 
-    Rows keep drop_id, landed_at and the eight contract columns. Each
-    micro-batch is one write into its own partitions, replaced on replay, so
-    across stops and restarts every row lands exactly once.
+    Rows keep drop_id, landed_at and the eight contract columns. The
+    Parquet file sink records each micro-batch's files in its own log under
+    ``output``, and a replayed micro-batch is not written twice, so across
+    stops and restarts every row lands exactly once. Read the output through
+    :func:`read_ingested` (or ``spark.read.parquet(output)``), which honours
+    that log.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.select(*DROP_KEYS, *CONTRACT_COLUMNS, outcome().alias("outcome"), F.lit(batch_id).alias(BATCH))
-        _write_partition(marked, output, ["outcome", BATCH])
-
-    return _run(drops, drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
+    marked = drops.select(*DROP_KEYS, *CONTRACT_COLUMNS, outcome().alias("outcome"))
+    writer = marked.writeStream.format("parquet").option("path", output).partitionBy("outcome").outputMode("append")
+    return _run(drops, writer, checkpoint, until_done)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """All rows written by :func:`ingest_drops`, with their outcome."""
-    schema = T.StructType(DROP_SCHEMA.fields + [T.StructField("outcome", T.StringType()), T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(schema).parquet(output).select(*DROP_KEYS, *CONTRACT_COLUMNS, "outcome")
+    return spark.read.parquet(output).select(*DROP_KEYS, *CONTRACT_COLUMNS, "outcome")
 
 
 # ----------------------------------------------------------- accounting ----
