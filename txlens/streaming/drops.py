@@ -5,13 +5,15 @@ and ``landed_at``. The file source reads landed files oldest first,
 ``drops_per_batch`` files per micro-batch, and records its progress in the
 checkpoint, so a restart resumes with the first unfinished micro-batch.
 
-Two kinds of job:
+Three kinds of job:
 
+- Ingest is a plain Parquet file sink partitioned by outcome; the sink's own
+  log makes each micro-batch's output appear exactly once.
 - Running totals (sales, failure rate, status share, top products) are
   Structured Streaming aggregations. Their state lives in the state store and
   is checkpointed; each micro-batch's complete result is written as a
   versioned snapshot, and the latest snapshot is the current answer.
-- Per-drop jobs (ingest, accounting, late rows, failure buckets) run in
+- Per-drop jobs (accounting, late rows, failure buckets) run in
   ``foreachBatch``. Each micro-batch writes its own partition
   (``batch_id=N``) with dynamic overwrite, so a micro-batch replayed after a
   failure replaces its earlier partial output instead of adding to it.
