@@ -191,6 +191,10 @@ class LatenessPaths:
     def late(self) -> str:
         return f"{self.root}/late_rows"
 
+    @property
+    def late_by_key(self) -> str:
+        return f"{self.root}/late_by_key"
+
 
 def _with_late_flag(spark: SparkSession, batch: DataFrame, batch_id: int, paths: LatenessPaths, delay_hours: float):
     """Rows of a micro-batch with ``_late``, plus the micro-batch's high-water row."""
@@ -238,7 +242,8 @@ def track_lateness(
 
     Per micro-batch this writes: the failed counts per key and bucket of its
     valid, on-time, Failed rows with a time; per drop file its late rows
-    (count, 0 included, and oldest time); and the running maximum event time.
+    (count, 0 included, and oldest time); per key its rows and late rows; and
+    the running maximum event time.
     """
     paths = LatenessPaths(root)
     spark = drops.sparkSession
@@ -258,10 +263,18 @@ def track_lateness(
                 F.count_if(F.col("_late")).alias("late_rows"),
                 F.min(F.when(F.col("_late"), F.col(EVENT_TIME))).alias("oldest"),
             )
-            # Three independent writes of small aggregates, run together. A
-            # replay of this micro-batch reads only the previous batch's
-            # high-water row, so the order of these writes does not matter.
-            outputs = [(buckets, paths.buckets), (late, paths.late), (high_water, paths.high_water)]
+            late_by_key = flagged.groupBy(key).agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_late")).alias("late_rows")
+            )
+            # Independent writes of small aggregates, run together. A replay
+            # of this micro-batch reads only the previous batch's high-water
+            # row, so the order of these writes does not matter.
+            outputs = [
+                (buckets, paths.buckets),
+                (late, paths.late),
+                (late_by_key, paths.late_by_key),
+                (high_water, paths.high_water),
+            ]
             with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
                 done = [
                     pool.submit(_write_partition, df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
@@ -303,6 +316,18 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_late_share(spark: SparkSession, root: str, key: str = "region") -> DataFrame:
+    """Per key over all drops so far: rows, late_rows and late_share."""
+    schema = f"`{key}` string, rows bigint, late_rows bigint, batch_id bigint"
+    return (
+        spark.read.schema(schema)
+        .parquet(LatenessPaths(root).late_by_key)
+        .groupBy(key)
+        .agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    )
+
+
 # -------------------------------------------------------- running totals ----
 
 
