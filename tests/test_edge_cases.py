@@ -194,3 +194,15 @@ def test_top_products_by_region_ranks(edge_valid):
 def test_unknown_format_is_refused(spark):
     with pytest.raises(ValueError):
         read_transactions(spark, "/nowhere", "json")
+
+
+def test_spike_windows_merge_consecutive_hours(spark):
+    rows = [("r", ts(f"2024-01-01 {h:02d}:00:00"), n) for h, n in [(1, 5), (2, 7), (3, 6), (6, 9)]]
+    rows += [("s", ts("2024-01-01 23:00:00"), 4), ("s", ts("2024-01-02 00:00:00"), 2)]
+    spikes = spark.createDataFrame(rows, "region string, bucket_start timestamp, failed_count bigint")
+    got = sorted(tuple(r) for r in outliers.spike_windows(spikes, "region", 60).collect())
+    assert got == [
+        ("r", ts("2024-01-01 01:00:00"), ts("2024-01-01 04:00:00"), 3, 18),
+        ("r", ts("2024-01-01 06:00:00"), ts("2024-01-01 07:00:00"), 1, 9),
+        ("s", ts("2024-01-01 23:00:00"), ts("2024-01-02 01:00:00"), 2, 6),
+    ]

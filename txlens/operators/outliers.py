@@ -130,3 +130,37 @@ def bucket_spikes(
         .withColumn("bound", bound)
         .where(c >= F.col("bound"))
     )
+
+
+def spike_windows(spikes: DataFrame, key: str = "region", minutes: int = 60) -> DataFrame:
+    """Merge flagged buckets that follow each other into windows.
+
+    ``spikes`` holds (key, bucket_start, failed_count, ...) rows of
+    ``minutes``-wide buckets. Consecutive buckets of a key (each starting
+    where the previous ends) form one window: (key, window_start,
+    window_end, buckets, failed_rows), window_end exclusive. Buckets minus
+    their position in the key's order is constant along a run, which labels
+    the run without a self-join.
+    """
+    width = minutes * 60
+    w = Window.partitionBy(key).orderBy("bucket_start")
+    slot = F.floor(F.unix_seconds(F.col("bucket_start")) / F.lit(width))
+    runs = spikes.select(key, "bucket_start", "failed_count").withColumn(
+        "_run", slot - F.row_number().over(w)
+    )
+    return (
+        runs.groupBy(key, "_run")
+        .agg(
+            F.min("bucket_start").alias("window_start"),
+            F.max("bucket_start").alias("_last"),
+            F.count(F.lit(1)).alias("buckets"),
+            F.sum("failed_count").alias("failed_rows"),
+        )
+        .select(
+            key,
+            "window_start",
+            F.timestamp_seconds(F.unix_seconds(F.col("_last")) + F.lit(width)).alias("window_end"),
+            "buckets",
+            "failed_rows",
+        )
+    )

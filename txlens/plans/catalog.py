@@ -221,6 +221,12 @@ def bucket_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.bucket_spikes(buckets, "region", 2.5)
 
 
+def outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hours in which a region's failures reach its
+    bucket-spike bound, merged into windows (start, end, hours, failed rows)."""
+    return outliers.spike_windows(bucket_spikes(spark, tables_dir), "region", 60)
+
+
 # ------------------------------------------------------- verification ----
 
 
