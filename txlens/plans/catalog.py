@@ -32,6 +32,7 @@ def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows of the export."""
     return quality.valid_rows(purchases(spark, tables_dir))
 
 
@@ -47,10 +48,12 @@ def scan_rebalanced(spark: SparkSession, tables_dir: str, partitions: int = 16)
 
 
 def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingested, valid and rejected rows of the export in one pass."""
     return quality.row_accounting(purchases(spark, tables_dir))
 
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the export breaking each validity rule (all five reasons)."""
     return quality.rejection_reasons(purchases(spark, tables_dir))
 
 
@@ -75,11 +78,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partner_schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The partner export's stored schema against the contract; reads no rows."""
     schema = spark.read.parquet(table_path(tables_dir, PARTNER)).schema
     return quality.schema_conformance(spark, schema)
 
 
 def partner_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count and stored-type check of each contract column of the partner export."""
     return quality.quality_report(spark.read.parquet(table_path(tables_dir, PARTNER)))
 
 
@@ -113,50 +118,62 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amounts of valid rows per region, all payment outcomes included."""
     return measures.sales_by(valid_purchases(spark, tables_dir), "region")
 
 
 def sales_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amounts of valid rows per city."""
     return measures.sales_by(valid_purchases(spark, tables_dir), "city")
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amounts of valid rows per product category."""
     return measures.sales_by(valid_purchases(spark, tables_dir), "product_category")
 
 
 def failure_rate_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows, failed rows and rounded failure ratio per region."""
     return measures.failure_rate_by(valid_purchases(spark, tables_dir), "region")
 
 
 def failure_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows, failed rows and rounded failure ratio per city."""
     return measures.failure_rate_by(valid_purchases(spark, tables_dir), "city")
 
 
 def failure_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows, failed rows and rounded failure ratio per product category."""
     return measures.failure_rate_by(valid_purchases(spark, tables_dir), "product_category")
 
 
 def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of amounts of all valid rows."""
     return measures.grand_total(valid_purchases(spark, tables_dir))
 
 
 def status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of valid rows in each payment outcome."""
     return measures.status_share(valid_purchases(spark, tables_dir))
 
 
 def status_share_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within each region, rows and share of each payment outcome."""
     return measures.status_share_by(valid_purchases(spark, tables_dir), "region")
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling (product, category) groups, ties broken by the keys."""
     return measures.top_products(valid_purchases(spark, tables_dir), 10)
 
 
 def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products within each region, with their rank."""
     return measures.top_products_by(valid_purchases(spark, tables_dir), "region", 10)
 
 
 def region_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: sales, counts, failure ratio and outcome shares."""
     return measures.scorecard_by(valid_purchases(spark, tables_dir), "region")
 
 
@@ -164,18 +181,22 @@ def region_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_buckets_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed valid rows per region and hour, with the previous non-empty hour's count."""
     return timeline.failure_timeline(valid_purchases(spark, tables_dir), 60, "region")
 
 
 def failure_buckets_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed valid rows per region and 15 minutes, with the previous bucket's count."""
     return timeline.failure_timeline(valid_purchases(spark, tables_dir), 15, "region")
 
 
 def failure_buckets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed valid rows per region and UTC day, with the previous day's count."""
     return timeline.failure_timeline(valid_purchases(spark, tables_dir), 1440, "region")
 
 
 def failure_buckets_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed valid rows per city and hour, with the previous bucket's count."""
     return timeline.failure_timeline(valid_purchases(spark, tables_dir), 60, "city")
 
 
@@ -200,6 +221,7 @@ def failure_spike_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_spikes_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities flagged by threshold 0.85, mean + 2.5 deviations and the 95th percentile."""
     return outliers.detect_spikes(failure_rate_by_city(spark, tables_dir), 0.85, 2.5, 95)
 
 
@@ -217,6 +239,7 @@ def spikes_percentile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bucket_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose failed count reaches the region's mean + 2.5 deviations of its hours."""
     buckets = timeline.failure_buckets(valid_purchases(spark, tables_dir), 60, "region")
     return outliers.bucket_spikes(buckets, "region", 2.5)
 
@@ -231,10 +254,12 @@ def outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, total and failure share of the first 1000 valid rows in a fixed order."""
     return verification.sample_summary(valid_purchases(spark, tables_dir), 1000)
 
 
 def verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table totals of valid rows against the sums of the per-region tables."""
     valid = valid_purchases(spark, tables_dir)
     return verification.reconcile(
         valid, measures.sales_by(valid, "region"), measures.failure_rate_by(valid, "region")
@@ -279,6 +304,7 @@ def partner_failure_rate_by_channel(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def metrics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four metric tables under a fresh root; their row counts read back."""
     root = new_run_folder(spark, "metrics-export")
     paths = jobs.write_metrics(valid_purchases(spark, tables_dir), root)
     return jobs.metric_counts(spark, paths, "table_name")
