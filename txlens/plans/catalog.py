@@ -23,6 +23,7 @@ PARTNER = "partner_purchases"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of ``<table>.parquet`` files."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -339,4 +340,5 @@ def sql_statement(name: str) -> str:
 
 
 def sql_statement_names() -> list[str]:
+    """Names of the queries that have an SQL statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
