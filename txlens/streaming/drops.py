@@ -346,9 +346,11 @@ def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     return snaps.join(F.broadcast(latest), F.col(BATCH) == F.col("_latest")).drop(BATCH, "_latest")
 
 
-def _running(aggregate: DataFrame, output: str, checkpoint: str, until_done: bool, finish=None):
+def _running(
+    aggregate: DataFrame, output: str, checkpoint: str, until_done: bool, finish=None, partitions: int = STREAM_PARTITIONS
+):
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output, finish))
-    return _run(aggregate, writer, checkpoint, until_done)
+    return _run(aggregate, writer, checkpoint, until_done, partitions)
 
 
 def running_sales_by_region(drops: DataFrame, output: str, checkpoint: str, until_done: bool = True):
@@ -390,8 +392,15 @@ def running_status_share(drops: DataFrame, output: str, checkpoint: str, until_d
     return _running(agg, output, checkpoint, until_done, finish)
 
 
-def running_top_products(drops: DataFrame, output: str, checkpoint: str, k: int = 10, until_done: bool = True):
-    """Running units and revenue per product; the top ``k`` on each snapshot."""
+def running_top_products(
+    drops: DataFrame, output: str, checkpoint: str, k: int = 10, until_done: bool = True, partitions: int = 32
+):
+    """Running units and revenue per product; the top ``k`` on each snapshot.
+
+    The state holds one row per (product, category), which grows with the
+    catalog, so it is spread over more state partitions than the
+    per-region totals.
+    """
     agg = (
         drops.where(valid_filter())
         .groupBy(*measures.PRODUCT_KEYS)
@@ -404,4 +413,4 @@ def running_top_products(drops: DataFrame, output: str, checkpoint: str, k: int
         ]
         return snapshot.orderBy(*order).limit(k)
 
-    return _running(agg, output, checkpoint, until_done, finish)
+    return _running(agg, output, checkpoint, until_done, finish, partitions)
