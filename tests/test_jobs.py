@@ -97,3 +97,11 @@ def test_command_line_runs_the_batch(spark, scratch):
     assert summary["written"]["failed_by_interval"] == 4
     assert summary["spikes"]["threshold"] == [None]
 
+
+
+def test_split_to_two_paths(spark, scratch):
+    df = spark.read.csv(write_edge_csv(scratch), header=True, schema=jobs.CONTRACT_SCHEMA)
+    curated, rejected = jobs.write_split_to_paths(df, os.path.join(scratch, "c"), os.path.join(scratch, "r"))
+    assert spark.read.parquet(curated).count() == 10
+    assert spark.read.parquet(rejected).columns == CONTRACT_COLUMNS
+    assert spark.read.parquet(rejected).count() == 6

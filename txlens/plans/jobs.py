@@ -24,7 +24,7 @@ from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_
 from txlens.functions.rules import is_failed, is_valid
 from txlens.operators.measures import failure_rate_by, sales_by, top_products
 from txlens.operators.outliers import detect_spikes
-from txlens.operators.quality import OUTCOME, mark_outcome
+from txlens.operators.quality import OUTCOME, mark_outcome, rejected_rows, valid_rows
 from txlens.operators.timeline import failure_timeline
 from txlens.operators.verification import reconcile_known
 from txlens.sources.readers import read_transactions, stored_schema
@@ -98,6 +98,19 @@ def split_and_write(df: DataFrame, root: str) -> SplitResult:
     return SplitResult(root, nulls, accounting, int(got["valid_failed"]), got["valid_amount"])
 
 
+def write_split_to_paths(df: DataFrame, curated_path: str, rejected_path: str) -> tuple[str, str]:
+    """Write curated and rejected rows to two unrelated locations.
+
+    For when the two sides must live apart (other buckets, other owners).
+    This reads the input twice, once per side, where :func:`split_and_write`
+    reads it once; each side keeps the eight contract columns and replaces
+    what was at its path.
+    """
+    write_dataset(valid_rows(df), curated_path)
+    write_dataset(rejected_rows(df), rejected_path)
+    return curated_path, rejected_path
+
+
 def split_counts(spark: SparkSession, root: str) -> DataFrame:
     """(dataset, rows) of the curated and rejected sides, read back."""
     return _count_rows(
