@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_edge_csv
@@ -98,7 +97,6 @@ def test_command_line_runs_the_batch(spark, scratch):
     assert summary["spikes"]["threshold"] == [None]
 
 
-
 def test_split_to_two_paths(spark, scratch):
     df = spark.read.csv(write_edge_csv(scratch), header=True, schema=jobs.CONTRACT_SCHEMA)
     curated, rejected = jobs.write_split_to_paths(df, os.path.join(scratch, "c"), os.path.join(scratch, "r"))

@@ -34,8 +34,6 @@ log = logging.getLogger("txlens")
 
 SPLIT_SCHEMA = T.StructType(CONTRACT_SCHEMA.fields + [T.StructField(OUTCOME, T.StringType(), True)])
 
-METRIC_TABLES = ("sales_by_region", "top_products", "failed_ratio", "failed_by_interval")
-
 
 # ---------------------------------------------------------------- split ----
 

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, EVENT_TIME, STATUS
 from txlens.functions.rules import is_failed, is_valid, outcome, valid_filter
