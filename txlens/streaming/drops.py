@@ -13,10 +13,11 @@ Three kinds of job:
   Structured Streaming aggregations. Their state lives in the state store and
   is checkpointed; each micro-batch's complete result is written as a
   versioned snapshot, and the latest snapshot is the current answer.
-- Per-drop jobs (accounting, late rows, failure buckets) run in
-  ``foreachBatch``. Each micro-batch writes its own partition
+- Per-drop jobs (accounting; late rows, late share and failure buckets)
+  run in ``foreachBatch``. Each micro-batch writes its own partition
   (``batch_id=N``) with dynamic overwrite, so a micro-batch replayed after a
-  failure replaces its earlier partial output instead of adding to it.
+  failure replaces its earlier partial output instead of adding to it. The
+  lateness outputs come from one GROUPING SETS aggregation per micro-batch.
 
 Lateness follows drop order: before drop d, W is the largest event time of
 all rows of earlier drops minus the allowed delay; rows of d at or before W
@@ -27,8 +28,6 @@ not depend on how many drops a micro-batch holds.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, EVENT_TIME, STATUS
 from txlens.functions.rules import is_failed, is_valid, outcome, valid_filter
 from txlens.operators import measures
+from txlens.operators.timeline import bucket_start
 
 DROP_KEYS = ("drop_id", "landed_at")
 
@@ -172,61 +172,85 @@ def read_accounting(spark: SparkSession, output: str) -> DataFrame:
 
 # -------------------------------------------------------------- lateness ----
 
+# One summary table per lateness job: each micro-batch writes, from a single
+# GROUPING SETS aggregation, rows of four kinds:
+#   'bucket'  failed_count of valid, on-time, Failed rows per key and bucket
+#   'drop'    late_rows and oldest late time per drop file (0 included)
+#   'key'     rows and late_rows per key
+#   'all'     high_water: the largest event time seen so far, this batch included
+SUMMARY_SCHEMA = (
+    "kind string, key string, bucket_start timestamp, drop_id bigint, landed_at timestamp, "
+    "failed_count bigint, rows bigint, late_rows bigint, oldest timestamp, high_water timestamp, batch_id bigint"
+)
 
-@dataclass(frozen=True)
-class LatenessPaths:
-    """Folders of a lateness-aware drop job."""
-
-    root: str
-
-    @property
-    def high_water(self) -> str:
-        return f"{self.root}/high_water"
-
-    @property
-    def buckets(self) -> str:
-        return f"{self.root}/failure_buckets"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late_rows"
 
-    @property
-    def late_by_key(self) -> str:
-        return f"{self.root}/late_by_key"
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(root)
 
 
-def _with_late_flag(spark: SparkSession, batch: DataFrame, batch_id: int, paths: LatenessPaths, delay_hours: float):
-    """Rows of a micro-batch with ``_late``, plus the micro-batch's high-water row."""
-    prior = None
-    if batch_id > 0:
-        # Written by the previous micro-batch before it committed; if it is
-        # missing the lateness state is lost, and reading fails loudly.
-        prev = _read_or_none(spark, f"{paths.high_water}/{BATCH}={batch_id - 1}", "high_water timestamp")
-        if prev is None:
-            raise RuntimeError(f"high-water state of micro-batch {batch_id - 1} is missing under {paths.high_water}")
-        prior = prev.agg(F.max("high_water").alias("_prior"))
+def _flag_late(batch: DataFrame, prior: DataFrame | None, delay_hours: float) -> DataFrame:
+    """Rows of a micro-batch with ``_late`` and ``_prior`` (the high-water
+    mark before this micro-batch, NULL for the first)."""
     per_drop = batch.groupBy(*DROP_KEYS).agg(F.max(EVENT_TIME).alias("_drop_max"))
     # Drops of one micro-batch are few (at most drops_per_batch), so this
     # ordered window over them is small.
     earlier = Window.orderBy("landed_at", "drop_id").rowsBetween(Window.unboundedPreceding, -1)
     per_drop = per_drop.withColumn("_earlier", F.max("_drop_max").over(earlier))
-    if prior is not None:
-        per_drop = per_drop.crossJoin(F.broadcast(prior))
-        limit = F.greatest(F.col("_earlier"), F.col("_prior"))
-        new_high = F.greatest(F.max("_drop_max"), F.first("_prior", ignorenulls=True))
-    else:
-        limit = F.col("_earlier")
-        new_high = F.max("_drop_max")
+    if prior is None:
+        prior = batch.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("_prior"))
     delay_micros = int(round(delay_hours * 3600 * 1_000_000))
-    cutoffs = per_drop.select(
-        *DROP_KEYS, F.timestamp_micros(F.unix_micros(limit) - F.lit(delay_micros)).alias("_w")
+    limit = F.greatest(F.col("_earlier"), F.col("_prior"))
+    cutoffs = per_drop.crossJoin(F.broadcast(prior)).select(
+        *[F.col(c).alias(f"_cut_{c}") for c in DROP_KEYS],
+        F.timestamp_micros(F.unix_micros(limit) - F.lit(delay_micros)).alias("_w"),
     )
-    high_water = per_drop.agg(new_high.alias("high_water"))
-    flagged = batch.join(F.broadcast(cutoffs), list(DROP_KEYS), "left").withColumn(
-        "_late", F.coalesce(F.col(EVENT_TIME) <= F.col("_w"), F.lit(False))
+    same_drop = F.col("drop_id").eqNullSafe(F.col("_cut_drop_id")) & F.col("landed_at").eqNullSafe(
+        F.col("_cut_landed_at")
+    )
+    return (
+        batch.crossJoin(F.broadcast(prior))
+        .join(F.broadcast(cutoffs), same_drop, "left")
+        .withColumn("_late", F.coalesce(F.col(EVENT_TIME) <= F.col("_w"), F.lit(False)))
+        .drop("_cut_drop_id", "_cut_landed_at", "_w")
+    )
+
+
+def _lateness_summary(flagged: DataFrame, key: str, minutes: int) -> DataFrame:
+    counted = ~F.col("_late") & is_valid() & is_failed() & F.col(EVENT_TIME).isNotNull()
+    late = F.col("_late")
+    rows = flagged.withColumn("_bucket", F.when(counted, bucket_start(EVENT_TIME, minutes)))
+    summary = rows.groupingSets([[key, "_bucket"], list(DROP_KEYS), [key], []], key, "_bucket", *DROP_KEYS).agg(
+        F.grouping("_bucket").alias("_gb"),
+        F.grouping("drop_id").alias("_gd"),
+        F.grouping(key).alias("_gk"),
+        F.count_if(counted).alias("failed_count"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.min(F.when(late, F.col(EVENT_TIME))).alias("oldest"),
+        F.greatest(F.max(EVENT_TIME), F.max("_prior")).alias("high_water"),
+    )
+    kind = (
+        F.when(F.col("_gb") == 0, F.lit("bucket"))
+        .when(F.col("_gd") == 0, F.lit("drop"))
+        .when(F.col("_gk") == 0, F.lit("key"))
+        .otherwise(F.lit("all"))
+    )
+    return (
+        summary.withColumn("kind", kind)
+        # The bucket set also groups rows that were not counted (NULL bucket).
+        .where((F.col("kind") != "bucket") | F.col("_bucket").isNotNull())
+        .select(
+            "kind",
+            F.col(key).cast("string").alias("key"),
+            F.col("_bucket").alias("bucket_start"),
+            *DROP_KEYS,
+            "failed_count",
+            "rows",
+            "late_rows",
+            "oldest",
+            "high_water",
+        )
     )
-    return flagged, high_water
 
 
 def track_lateness(
@@ -238,51 +262,27 @@ def track_lateness(
     key: str = "region",
     until_done: bool = True,
 ) -> StreamingQuery:
-    """Failure buckets that discard late rows, and late rows per drop.
+    """Failure buckets that discard late rows, late rows per drop, late
+    share per key, all from one pass over each micro-batch.
 
-    Per micro-batch this writes: the failed counts per key and bucket of its
-    valid, on-time, Failed rows with a time; per drop file its late rows
-    (count, 0 included, and oldest time); per key its rows and late rows; and
-    the running maximum event time.
+    Each micro-batch writes one ``batch_id=N`` partition of a summary table
+    (see :data:`SUMMARY_SCHEMA`), replaced if the micro-batch is replayed.
+    The next micro-batch reads the high-water row of batch N only, so a
+    replay computes the same cutoffs.
     """
-    paths = LatenessPaths(root)
     spark = drops.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        prior = None
+        if batch_id > 0:
+            previous = _read_or_none(spark, f"{root}/{BATCH}={batch_id - 1}", SUMMARY_SCHEMA)
+            if previous is None:
+                raise RuntimeError(f"lateness state of micro-batch {batch_id - 1} is missing under {root}")
+            prior = previous.where(F.col("kind") == "all").select(F.col("high_water").alias("_prior"))
         batch = batch.persist()
         try:
-            flagged, high_water = _with_late_flag(spark, batch, batch_id, paths, delay_hours)
-            flagged = flagged.persist()
-            counted = flagged.where(
-                ~F.col("_late") & is_valid() & is_failed() & F.col(EVENT_TIME).isNotNull()
-            )
-            buckets = counted.groupBy(
-                F.col(key), F.window(EVENT_TIME, f"{minutes} minutes").start.alias("bucket_start")
-            ).agg(F.count(F.lit(1)).alias("failed_count"))
-            late = flagged.groupBy(*DROP_KEYS).agg(
-                F.count_if(F.col("_late")).alias("late_rows"),
-                F.min(F.when(F.col("_late"), F.col(EVENT_TIME))).alias("oldest"),
-            )
-            late_by_key = flagged.groupBy(key).agg(
-                F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_late")).alias("late_rows")
-            )
-            # Independent writes of small aggregates, run together. A replay
-            # of this micro-batch reads only the previous batch's high-water
-            # row, so the order of these writes does not matter.
-            outputs = [
-                (buckets, paths.buckets),
-                (late, paths.late),
-                (late_by_key, paths.late_by_key),
-                (high_water, paths.high_water),
-            ]
-            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-                done = [
-                    pool.submit(_write_partition, df.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
-                    for df, path in outputs
-                ]
-                for future in done:
-                    future.result()
-            flagged.unpersist()
+            summary = _lateness_summary(_flag_late(batch, prior, delay_hours), key, minutes)
+            _write_partition(summary.drop(BATCH).withColumn(BATCH, F.lit(batch_id)), root, [BATCH])
         finally:
             batch.unpersist()
 
@@ -291,21 +291,19 @@ def track_lateness(
 
 def read_failure_buckets(spark: SparkSession, root: str, key: str = "region") -> DataFrame:
     """Current failed counts per key and bucket: the sum of all micro-batches."""
-    schema = f"`{key}` string, bucket_start timestamp, failed_count bigint, batch_id bigint"
     return (
-        spark.read.schema(schema)
-        .parquet(LatenessPaths(root).buckets)
-        .groupBy(key, "bucket_start")
+        _summary(spark, root)
+        .where(F.col("kind") == "bucket")
+        .groupBy(F.col("key").alias(key), "bucket_start")
         .agg(F.sum("failed_count").alias("failed_count"))
     )
 
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per drop_id with late rows: first landing, late_rows, oldest."""
-    schema = "drop_id bigint, landed_at timestamp, late_rows bigint, oldest timestamp, batch_id bigint"
     return (
-        spark.read.schema(schema)
-        .parquet(LatenessPaths(root).late)
+        _summary(spark, root)
+        .where(F.col("kind") == "drop")
         .groupBy("drop_id")
         .agg(
             F.min("landed_at").alias("landed_at"),
@@ -318,11 +316,10 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def read_late_share(spark: SparkSession, root: str, key: str = "region") -> DataFrame:
     """Per key over all drops so far: rows, late_rows and late_share."""
-    schema = f"`{key}` string, rows bigint, late_rows bigint, batch_id bigint"
     return (
-        spark.read.schema(schema)
-        .parquet(LatenessPaths(root).late_by_key)
-        .groupBy(key)
+        _summary(spark, root)
+        .where(F.col("kind") == "key")
+        .groupBy(F.col("key").alias(key))
         .agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
         .withColumn("late_share", F.col("late_rows") / F.col("rows"))
     )
