@@ -63,7 +63,14 @@ def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1) -> D
     )
 
 
-def _write_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _write_partition(df: DataFrame, path: str, partition_by: list[str], files: int | None = None) -> None:
+    """Write ``df`` into its own partitions under ``path``, replacing them.
+
+    ``files`` caps the number of files, for small per-micro-batch summaries
+    that would otherwise be one tiny file per shuffle partition.
+    """
+    if files is not None:
+        df = df.coalesce(files)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -145,7 +152,8 @@ def account_drops(drops: DataFrame, output: str, checkpoint: str, until_done: bo
             F.count_if(valid).alias("curated"),
             F.count_if(~valid).alias("rejected"),
         )
-        _write_partition(counts.withColumn(BATCH, F.lit(batch_id)), output, [BATCH])
+        # One row per drop file of the micro-batch: one output file.
+        _write_partition(counts.withColumn(BATCH, F.lit(batch_id)), output, [BATCH], files=1)
 
     return _run(drops, drops.writeStream.foreachBatch(write_batch), checkpoint, until_done)
 
@@ -282,7 +290,9 @@ def track_lateness(
         batch = batch.persist()
         try:
             summary = _lateness_summary(_flag_late(batch, prior, delay_hours), key, minutes)
-            _write_partition(summary.drop(BATCH).withColumn(BATCH, F.lit(batch_id)), root, [BATCH])
+            # Rows per micro-batch: keys x buckets it touches, plus one per
+            # drop file and per key; small, so one file.
+            _write_partition(summary.withColumn(BATCH, F.lit(batch_id)), root, [BATCH], files=1)
         finally:
             batch.unpersist()
 
@@ -331,6 +341,8 @@ def read_late_share(spark: SparkSession, root: str, key: str = "region") -> Data
 def _snapshot_writer(output: str, finish=None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         snap = finish(batch) if finish is not None else batch
+        # No coalesce here: it is a narrow dependency, and would pull the
+        # state store partitions of this micro-batch into a single task.
         _write_partition(snap.withColumn(BATCH, F.lit(batch_id)), output, [BATCH])
 
     return write_batch
