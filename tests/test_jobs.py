@@ -103,3 +103,18 @@ def test_split_to_two_paths(spark, scratch):
     assert spark.read.parquet(curated).count() == 10
     assert spark.read.parquet(rejected).columns == CONTRACT_COLUMNS
     assert spark.read.parquet(rejected).count() == 6
+
+
+def test_rerun_over_leftovers_of_an_interrupted_run(spark, scratch):
+    src = write_edge_csv(scratch)
+    clean = jobs.run_batch(spark, src, "csv", os.path.join(scratch, "clean-split"), os.path.join(scratch, "clean-m"))
+    clean_counts = counts(clean.written)
+    split_root, metrics_root = os.path.join(scratch, "split"), os.path.join(scratch, "metrics")
+    # Leftovers as an interrupted run could leave them: stray rows in both roots.
+    stray = spark.read.csv(src, header=True, schema=jobs.CONTRACT_SCHEMA).limit(3)
+    stray.write.parquet(os.path.join(split_root, "outcome=curated"))
+    stray.write.parquet(os.path.join(metrics_root, "sales_by_region"))
+    rerun = jobs.run_batch(spark, src, "csv", split_root, metrics_root)
+    assert counts(rerun.written) == clean_counts
+    assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(metrics_root, "sales_by_region")).fillna("").collect()) \
+        == sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "clean-m", "sales_by_region")).fillna("").collect())
