@@ -5,6 +5,7 @@ import math
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import types as T
 
 from txlens.plans import csv_jobs
@@ -103,3 +104,13 @@ def test_conform_drifted_export(spark):
     row = out.collect()[0]
     assert (row["user_id"], row["product_id"], row["purchase_amount"], row["city"], row["channel"]) == (
         None, 7, 12.34, None, "web")
+
+
+def test_contract_read_refuses_a_wider_stored_type(spark, scratch):
+    path = os.path.join(scratch, "wide")
+    spark.range(3).selectExpr("id + 3000000000 AS user_id").write.parquet(path)
+    with pytest.raises(Exception):
+        read_parquet_transactions(spark, path).collect()
+    # The conforming path reads it instead, with values beyond 32 bits as NULL.
+    conformed = conform_to_contract(spark.read.parquet(path)).collect()
+    assert [r["user_id"] for r in conformed] == [None, None, None]
