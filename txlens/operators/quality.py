@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.contract import CONTRACT_COLUMNS, CONTRACT_TYPE_NAMES, CURATED, REJECTED
+from txlens.contract import CONTRACT_COLUMNS, CONTRACT_TYPE_NAMES
 from txlens.functions.rules import is_valid, outcome, rejection_flags, valid_filter
 from txlens.operators.timeline import bucket_start
 
@@ -146,19 +146,6 @@ def rejected_rows(df: DataFrame) -> DataFrame:
     return df.where(~is_valid())
 
 
-__all__ = [
-    "CURATED",
-    "OUTCOME",
-    "REJECTED",
-    "mark_outcome",
-    "null_profile",
-    "quality_report",
-    "rejected_rows",
-    "rejection_reasons",
-    "row_accounting",
-    "schema_conformance",
-    "valid_rows",
-]
 
 
 def repeated_rows_by(df: DataFrame, key: str = "region", time_col: str = "transaction_datetime") -> DataFrame:
