@@ -65,3 +65,9 @@ def test_building_operators_runs_no_job(spark, tables):
     for name in ["sales_by_region", "top_products", "failure_rate_by_city", "bucket_spikes", "status_share_by_region"]:
         getattr(catalog, name)(spark, tables)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_spike_detectors_scan_the_source_once(spark, tables):
+    df = catalog.failure_spikes_by_city(spark, tables)
+    df.collect()
+    assert "ReusedExchange" in plan_of(df)
