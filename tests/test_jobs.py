@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_edge_csv
@@ -118,3 +119,19 @@ def test_rerun_over_leftovers_of_an_interrupted_run(spark, scratch):
     assert counts(rerun.written) == clean_counts
     assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(metrics_root, "sales_by_region")).fillna("").collect()) \
         == sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "clean-m", "sales_by_region")).fillna("").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_metric_tables_match_their_queries(spark, data_root, folder):
+    from tests.helpers import assert_same_rows, duckdb_rows
+
+    tables = f"{data_root}/{folder}"
+    got = jobs.metric_tables(catalog.valid_purchases(spark, tables))
+    for name, query in [
+        ("sales_by_region", "sales_by_region"),
+        ("failed_ratio", "failure_rate_by_region"),
+        ("top_products", "top_products"),
+        ("failed_by_interval", "failure_timeline_job"),
+    ]:
+        _, expected = duckdb_rows(tables, catalog.sql_statement(query))
+        assert_same_rows([tuple(r) for r in got[name].collect()], expected)

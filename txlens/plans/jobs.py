@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_TYPE_NAMES, CURATED, REJECTED
+from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_TYPE_NAMES, CURATED, EVENT_TIME, REJECTED
+from txlens.functions.ratios import half_up_ratio
 from txlens.functions.rules import is_failed, is_valid
-from txlens.operators.measures import failure_rate_by, sales_by, top_products
+from txlens.operators.measures import PRODUCT_KEYS
 from txlens.operators.outliers import detect_spikes
 from txlens.operators.quality import OUTCOME, mark_outcome, rejected_rows, valid_rows
-from txlens.operators.timeline import failure_timeline
+from txlens.operators.timeline import bucket_start, failure_timeline, with_previous_count
 from txlens.operators.verification import reconcile_known
+from txlens.session import shared_folder
 from txlens.sources.readers import read_transactions, stored_schema
 from txlens.sources.writers import write_dataset
 
@@ -149,12 +151,54 @@ def ingest(
 
 
 def metric_tables(valid: DataFrame, k: int = 10, minutes: int = 60) -> dict[str, DataFrame]:
-    """The four metric tables of valid rows, by name."""
+    """The four metric tables of valid rows, by name, from one scan.
+
+    One GROUPING SETS aggregation groups the rows by region, by (product,
+    category) and by (region, failure bucket) at once, so the valid rows are
+    read once (six columns) instead of once per table, and only partial
+    aggregates are shuffled. Its result has one row per group, bounded by
+    the regions, products and buckets rather than by the rows; it is
+    checkpointed (in the session's checkpoint folder) and the four tables
+    are cut from it.
+    """
+    shared_folder(valid.sparkSession)  # makes sure a checkpoint folder is set
+    failed = is_failed()
+    bucket = F.when(failed & F.col(EVENT_TIME).isNotNull(), bucket_start(EVENT_TIME, minutes))
+    grouped = (
+        valid.withColumn("_bucket", bucket)
+        .groupingSets(
+            [["region"], list(PRODUCT_KEYS), ["region", "_bucket"]],
+            "region",
+            *PRODUCT_KEYS,
+            "_bucket",
+        )
+        .agg(
+            F.grouping("product_id").alias("_gp"),
+            F.grouping("_bucket").alias("_gb"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(failed).alias("_failed"),
+            F.sum(AMOUNT).alias("_amount"),
+        )
+        .checkpoint()
+    )
+    by_region = grouped.where((F.col("_gp") == 1) & (F.col("_gb") == 1))
+    by_product = grouped.where(F.col("_gp") == 0)
+    by_bucket = grouped.where((F.col("_gb") == 0) & F.col("_bucket").isNotNull())
+    rates = by_region.select(
+        "region",
+        F.col("_rows").alias("total_transactions"),
+        F.col("_failed").alias("failed_transactions"),
+    ).withColumn("failed_ratio", half_up_ratio("failed_transactions", "total_transactions"))
+    products = by_product.select(
+        *PRODUCT_KEYS, F.col("_rows").alias("units_sold"), F.col("_amount").alias("revenue")
+    )
+    rank = [F.col("units_sold").desc(), F.col("revenue").desc()] + [F.col(c).asc_nulls_last() for c in PRODUCT_KEYS]
+    buckets = by_bucket.select("region", F.col("_bucket").alias("bucket_start"), F.col("_rows").alias("failed_count"))
     return {
-        "sales_by_region": sales_by(valid, "region"),
-        "top_products": top_products(valid, k),
-        "failed_ratio": failure_rate_by(valid, "region"),
-        "failed_by_interval": failure_timeline(valid, minutes, "region").orderBy("region", "bucket_start"),
+        "sales_by_region": by_region.select("region", F.col("_amount").alias("total_sales")),
+        "top_products": products.orderBy(*rank).limit(k),
+        "failed_ratio": rates,
+        "failed_by_interval": with_previous_count(buckets, "region").orderBy("region", "bucket_start"),
     }
 
 
