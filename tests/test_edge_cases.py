@@ -206,3 +206,12 @@ def test_spike_windows_merge_consecutive_hours(spark):
         ("r", ts("2024-01-01 06:00:00"), ts("2024-01-01 07:00:00"), 1, 9),
         ("s", ts("2024-01-01 23:00:00"), ts("2024-01-02 01:00:00"), 2, 6),
     ]
+
+
+def test_one_pass_reconciliation(edge_valid, spark):
+    got = {r["check"]: (r["expected"], r["actual"], r["matches"])
+           for r in verification.reconcile_by_key(edge_valid, "region").collect()}
+    assert got == {"rows": (10.0, 10.0, True), "failures": (6.0, 6.0, True), "amount": (121.5, 121.5, True)}
+    empty = verification.reconcile_by_key(transactions(spark, []), "region").collect()
+    assert {r["check"]: (r["expected"], r["actual"], r["matches"]) for r in empty} == {
+        "rows": (0.0, 0.0, True), "failures": (0.0, 0.0, True), "amount": (0.0, 0.0, True)}

@@ -44,7 +44,11 @@ def _compare(whole: DataFrame, sales: DataFrame, rates: DataFrame, tolerance: fl
         F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("double").alias("a_rows"),
         F.coalesce(F.sum("failed_transactions"), F.lit(0)).cast("double").alias("a_failures"),
     )
-    joined = whole.crossJoin(F.broadcast(by_sales)).crossJoin(F.broadcast(by_rates))
+    return _checks(whole.crossJoin(F.broadcast(by_sales)).crossJoin(F.broadcast(by_rates)), tolerance)
+
+
+def _checks(totals: DataFrame, tolerance: float) -> DataFrame:
+    """Three check rows from one row holding e_* (expected) and a_* (actual)."""
     entries = F.array(
         *[
             F.struct(
@@ -55,7 +59,7 @@ def _compare(whole: DataFrame, sales: DataFrame, rates: DataFrame, tolerance: fl
             for name in ("rows", "failures", "amount")
         ]
     )
-    return joined.select(F.inline(entries)).withColumn(
+    return totals.select(F.inline(entries)).withColumn(
         "matches",
         F.abs(F.col("expected") - F.col("actual"))
         <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("expected"))),
@@ -101,3 +105,35 @@ def reconcile(
         F.coalesce(F.sum(AMOUNT), F.lit(0.0)).cast("double").alias("e_amount"),
     )
     return _compare(whole, sales, rates, tolerance)
+
+
+def reconcile_by_key(valid: DataFrame, key: str = "region", tolerance: float = 1e-9) -> DataFrame:
+    """:func:`reconcile` of valid rows against their own per-key totals, in
+    one scan.
+
+    One GROUPING SETS aggregation yields both the whole-table totals (the
+    empty set) and the per-key rows; a second, global aggregation over its
+    small output sums the per-key rows and picks the whole-table row, and
+    the two are compared.
+    """
+    failed = F.col(STATUS) == F.lit(FAILED_STATUS)
+    grouped = valid.groupingSets([[key], []], key).agg(
+        F.grouping(key).alias("_g"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(failed).alias("_failures"),
+        F.sum(AMOUNT).alias("_amount"),
+    )
+    whole = F.col("_g") == 1
+
+    def side(flag, column, default):
+        return F.coalesce(F.sum(F.when(flag, F.col(column))), F.lit(default)).cast("double")
+
+    totals = grouped.agg(
+        side(whole, "_rows", 0).alias("e_rows"),
+        side(whole, "_failures", 0).alias("e_failures"),
+        side(whole, "_amount", 0.0).alias("e_amount"),
+        side(~whole, "_rows", 0).alias("a_rows"),
+        side(~whole, "_failures", 0).alias("a_failures"),
+        side(~whole, "_amount", 0.0).alias("a_amount"),
+    )
+    return _checks(totals, tolerance)

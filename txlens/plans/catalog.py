@@ -260,45 +260,11 @@ def sample_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole-table totals of valid rows against the sums of the per-region tables."""
-    valid = valid_purchases(spark, tables_dir)
-    return verification.reconcile(
-        valid, measures.sales_by(valid, "region"), measures.failure_rate_by(valid, "region")
-    )
-
-
-# ---------------------------------------------------- data-quality watch ----
-
-
-def repeated_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact repeats in the export per region and UTC day."""
-    return quality.repeated_rows_by(purchases(spark, tables_dir), "region")
-
-
-def region_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Region spellings that differ only in case or spaces, with their rows."""
-    return quality.label_variants(purchases(spark, tables_dir), "region")
-
-
-def product_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products of valid rows filed under more than one category."""
-    return quality.category_conflicts(valid_purchases(spark, tables_dir))
-
-
-def daily_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales and transactions of valid rows per region and UTC day."""
-    return measures.daily_sales_by(valid_purchases(spark, tables_dir), "region")
-
-
-def partner_failure_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure ratio of the partner's valid rows per sales channel.
+    """Whole-table totals of valid rows against the sums of the per-region tables.
 
-    The partner rows are conformed to the contract (so the same validity rule
-    applies) and keep their ``channel`` column.
+    Both sides come from one GROUPING SETS scan of the valid rows.
     """
-    raw = spark.read.parquet(table_path(tables_dir, PARTNER))
-    conformed = conform_to_contract(raw, extra=["channel"])
-    return measures.failure_rate_by(quality.valid_rows(conformed), "channel")
+    return verification.reconcile_by_key(valid_purchases(spark, tables_dir), "region")
 
 
 # ---------------------------------------------------------------- jobs ----
