@@ -210,8 +210,8 @@ def write_metrics(valid: DataFrame, root: str | None, k: int = 10, minutes: int
     if not root:
         log.info("no metrics root set; metric tables not written")
         return {}
-    # The four writes are independent jobs, each reading only its own
-    # columns; submitting them together lets the scheduler overlap them.
+    # The four writes are independent jobs over the small checkpointed
+    # aggregate; submitting them together lets the scheduler overlap them.
     tables = metric_tables(valid, k, minutes)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {
@@ -281,8 +281,8 @@ def run_batch(
     tables from the written curated rows; run the three spike detectors on
     the written failure-ratio table (computed once, read by all three);
     reconcile the observed totals of valid rows against the written metric
-    tables. The raw input is scanned once and the curated rows once per
-    metric table (each reading only its columns).
+    tables. The raw input is scanned once, and the curated rows once (one
+    GROUPING SETS aggregation feeds all four metric tables).
     """
     type_check = _type_check(spark, input_path, source_format.lower())
     split = ingest(spark, input_path, source_format, split_root, partitions)
