@@ -53,12 +53,18 @@ DROP_SCHEMA = T.StructType(
 BATCH = "batch_id"
 
 
-def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of the drop files under ``landing``, oldest first."""
+def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1, max_file_age: str = "7d") -> DataFrame:
+    """Streaming DataFrame of the drop files under ``landing``, oldest first.
+
+    ``max_file_age`` is how much older than the newest file a not yet seen
+    file may be and still be read; files landing with an old modification
+    time (copies that keep their times) need a larger value.
+    """
     return (
         spark.readStream.schema(DROP_SCHEMA)
         .option("maxFilesPerTrigger", drops_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
         .parquet(landing)
     )
 
