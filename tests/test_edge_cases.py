@@ -215,3 +215,17 @@ def test_one_pass_reconciliation(edge_valid, spark):
     empty = verification.reconcile_by_key(transactions(spark, []), "region").collect()
     assert {r["check"]: (r["expected"], r["actual"], r["matches"]) for r in empty} == {
         "rows": (0.0, 0.0, True), "failures": (0.0, 0.0, True), "amount": (0.0, 0.0, True)}
+
+
+def test_overlap_counts_each_row_once(spark):
+    rows = spark.createDataFrame(
+        [("web", "N", 1, 10), ("web", "N", 2, 20), ("web", "N", None, 30), (None, "S", 1, 10), ("app", "N", 3, 30)],
+        "channel string, region string, k int, v int",
+    )
+    # The reference repeats (1, 10): a matching row still counts once.
+    reference = spark.createDataFrame([(1, 10), (1, 10), (2, 99), (None, 30)], "k int, v int")
+    got = sorted(
+        ((r["channel"] or "", r["region"], r["rows"], r["overlapping_rows"], r["overlap_share"])
+         for r in quality.overlap_by(rows, reference, ["k", "v"], ["channel", "region"]).collect())
+    )
+    assert got == [("", "S", 1, 1, 1.0), ("app", "N", 1, 0, 0.0), ("web", "N", 3, 1, 1 / 3)]

@@ -206,3 +206,52 @@ def category_conflicts(df: DataFrame, product: str = "product_id", category: str
         F.col("_n").alias("usual_rows"),
         (F.col("_all") - F.col("_n")).alias("other_rows"),
     )
+
+
+def cents(amount: str = "purchase_amount") -> Column:
+    """Amount in whole cents, rounded half-up; NULL when not a finite number
+    or beyond 64 bits."""
+    return F.round(F.col(amount) * F.lit(100)).try_cast("bigint")
+
+
+def overlap_by(
+    rows: DataFrame,
+    reference: DataFrame,
+    match: list[str],
+    group: list[str],
+) -> DataFrame:
+    """Per group of ``rows``: how many rows also occur in ``reference``.
+
+    A row occurs when some reference row has equal, non-NULL values in all
+    ``match`` columns. The test is a left-semi join, so repeats on the
+    reference side never multiply a row; Spark shuffles both sides on the
+    match columns (or broadcasts ``reference`` when it is small) and may
+    prune the reference scan with a runtime Bloom filter. Both counts are
+    grouped aggregates, joined on the group columns afterwards (one row per
+    group on each side). Output: (group..., rows, overlapping_rows,
+    overlap_share).
+    """
+    totals = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+    found = rows.where(_all_not_null(match)).join(reference.select(*match), match, "left_semi")
+    hits = found.groupBy(*group).agg(F.count(F.lit(1)).alias("overlapping_rows"))
+    return _null_safe_left_join(totals, hits, group).withColumn(
+        "overlap_share", F.col("overlapping_rows") / F.col("rows")
+    )
+
+
+def _all_not_null(columns: list[str]) -> Column:
+    cond = F.col(columns[0]).isNotNull()
+    for c in columns[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "overlapping_rows")
+    cond = F.col(keys[0]).eqNullSafe(F.col(f"_r_{keys[0]}"))
+    for k in keys[1:]:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return (
+        left.join(renamed, cond, "left")
+        .select(*keys, "rows", F.coalesce(F.col("overlapping_rows"), F.lit(0)).alias("overlapping_rows"))
+    )

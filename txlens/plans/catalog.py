@@ -301,6 +301,23 @@ def partner_failure_rate_by_channel(spark: SparkSession, tables_dir: str) -> Dat
     return measures.failure_rate_by(quality.valid_rows(conformed), "channel")
 
 
+def partner_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows that repeat a row of the main export, per channel and region.
+
+    A partner row repeats an export row when user, product, time and amount
+    in cents are all equal (ids conformed to 32 bits first); rows of both
+    feeds are taken as stored, valid or not.
+    """
+    partner = conform_to_contract(spark.read.parquet(table_path(tables_dir, PARTNER)), extra=["channel"])
+    keys = ["user_id", "product_id", "transaction_datetime", "_cents"]
+    return quality.overlap_by(
+        partner.withColumn("_cents", quality.cents()),
+        purchases(spark, tables_dir).withColumn("_cents", quality.cents()),
+        keys,
+        ["channel", "region"],
+    )
+
+
 # ---------------------------------------------------------------- jobs ----
 
 
