@@ -32,7 +32,8 @@ def tables(data_root):
 @pytest.mark.parametrize(
     "name",
     ["sales_by_region", "failure_rate_by_region", "top_products", "status_share", "region_scorecard",
-     "failure_buckets_hourly", "bucket_spikes", "sample_summary", "top_products_by_region"],
+     "failure_buckets_hourly", "bucket_spikes", "sample_summary", "top_products_by_region",
+     "outage_windows", "daily_sales_by_region", "product_category_conflicts", "verification_job"],
 )
 def test_no_python_in_plan_and_filter_pushed(spark, tables, name):
     plan = plan_of(getattr(catalog, name)(spark, tables))
