@@ -72,3 +72,18 @@ def test_spike_detectors_scan_the_source_once(spark, tables):
     df = catalog.failure_spikes_by_city(spark, tables)
     df.collect()
     assert "ReusedExchange" in plan_of(df)
+
+
+def test_overlap_without_broadcast_gives_the_same_rows(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    broadcast = sorted(tuple(r) for r in catalog.partner_overlap(spark, tables).fillna("").collect())
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = catalog.partner_overlap(spark, tables)
+        assert "SortMergeJoin" in plan_of(df)
+        shuffled = sorted(tuple(r) for r in df.fillna("").collect())
+    finally:
+        spark.conf.set(key, previous)
+    assert shuffled == broadcast
