@@ -87,3 +87,19 @@ def test_overlap_without_broadcast_gives_the_same_rows(spark, data_root):
     finally:
         spark.conf.set(key, previous)
     assert shuffled == broadcast
+
+
+@pytest.mark.parametrize("name", ["top_products_by_region", "failure_buckets_15min", "outage_windows"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, name):
+    tables = f"{data_root}/sf0.01"
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("1", "8", "64"):
+            spark.conf.set(key, n)
+            rows = getattr(catalog, name)(spark, tables).collect()
+            results.append(sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=repr))
+    finally:
+        spark.conf.set(key, previous)
+    assert results[0] == results[1] == results[2]
