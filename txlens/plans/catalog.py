@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.functions.rules import is_valid
 from txlens.operators import measures, outliers, quality, timeline, verification
 from txlens.plans import jobs
 from txlens.session import new_run_folder
@@ -108,11 +109,35 @@ def parquet_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile raw rows and report accounting; the report never stops a run."""
-    report = quality_report(spark, tables_dir)
-    counts = quality.row_accounting(purchases(spark, tables_dir)).collect()[0]
+    """Profile raw rows and report accounting; the report never stops a run.
+
+    One scan: the ingested, valid and rejected counts are observed while the
+    report's NULL counts are aggregated. The report (one row per contract
+    column) is returned as computed.
+    """
+    stored = spark.read.parquet(table_path(tables_dir, PURCHASES))
+    valid = is_valid()
+    observation = Observation("accounting")
+    observed = stored.observe(
+        observation,
+        F.count(F.lit(1)).alias("ingested"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("rejected"),
+    )
+    rows = quality.quality_report(observed).collect()
+    counts = observation.get
     jobs.log.info("ingested=%d valid=%d rejected=%d", counts["ingested"], counts["valid"], counts["rejected"])
-    return report
+    entries = [
+        F.struct(
+            F.lit(r["column_name"]).alias("column_name"),
+            F.lit(r["null_count"]).cast("bigint").alias("null_count"),
+            F.lit(r["expected_type"]).alias("expected_type"),
+            F.lit(r["actual_type"]).cast("string").alias("actual_type"),
+            F.lit(r["matches"]).alias("matches"),
+        )
+        for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 # ------------------------------------------------------------ measures ----
