@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import decontaminate, embeddings, lines, quality, simhash
+from txlens.llm import decontaminate, embeddings, language_model, lines, quality, simhash
 from txlens.llm.staging import stage
 
 
@@ -59,3 +59,10 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def _held_out(parts: int, part: int) -> Column:
     """Whether a document belongs to the part kept from training."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == part
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document, learnt from nine tenths of the documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scored = language_model.score_texts(docs, learn_from=docs.where(~_held_out(10, 0)))
+    return scored.select("doc_id", _held_out(10, 0).alias("held_out"), *scored.columns[1:])
