@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE = "▁"
 # Characters indexed at once, chunks remembered by a task, and the length from
@@ -64,26 +65,31 @@ def load_model(path: str) -> PieceModel:
     )
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """(doc_id, tokens): the piece ids of each whole text.
+def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, tokens): the piece ids of each whole text, and the columns named in ``keep``.
 
     NULL and empty texts have no tokens. ``docs`` needs doc_id and text; other
     columns are not read.
     """
+    kept = docs.select("doc_id", *keep).schema
+    names = kept.names
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(model)
         for frame in frames:
             for start in range(0, len(frame), 1000):
                 part = frame.iloc[start : start + 1000]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "tokens": encoder.encode(part["text"])})
+                yield part[names].assign(tokens=encoder.encode(part["text"]))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, tokens array<int>")
+    read = docs.select(*dict.fromkeys([*names, "text"]))
+    return read.mapInPandas(run, StructType(kept.fields).add("tokens", ArrayType(IntegerType())))
 
 
-def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """(doc_id, tokens, text): the text that the tokens stand for."""
+def decode(encoded: DataFrame, model: PieceModel, name: str = "text") -> DataFrame:
+    """``encoded`` with the text that its tokens stand for, in the column ``name``.
+
+    The pieces keep a text exactly, but for U+2581, their sign for a space.
+    """
 
     @F.pandas_udf("string")
     def run(tokens: pd.Series) -> pd.Series:
@@ -92,7 +98,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
             lambda ids: b"".join(map(surface, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
         )
 
-    return encoded.select("doc_id", "tokens", run("tokens").alias("text"))
+    return encoded.withColumn(name, run("tokens"))
 
 
 class Encoder:

@@ -5,10 +5,12 @@ Each function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import decontaminate, embeddings, language_model, lines, quality, simhash
+from txlens.llm import decontaminate, embeddings, language_model, lines, pieces, quality, simhash, surrogates
 from txlens.llm.staging import stage
 
 
@@ -66,3 +68,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     scored = language_model.score_texts(docs, learn_from=docs.where(~_held_out(10, 0)))
     return scored.select("doc_id", _held_out(10, 0).alias("held_out"), *scored.columns[1:])
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates. Production runs take the key from a vault."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return surrogates.replace_personal_data(docs, secret=spark.conf.get("spark.txlens.surrogateKey", "unset"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to the same text."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    model = pieces.load_model(model_file())
+    decoded = pieces.decode(pieces.encode(docs, model, keep=["text"]), model, "decoded")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), same.alias("restored"))
+
+
+def model_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
