@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.llm.hashing import Substrings
 from txlens.llm.staging import stage
 
 SMOOTHING = 0.1
@@ -37,7 +38,6 @@ BATCH_BYTES, BATCH_WORDS = 1 << 22, 1 << 14
 STEP_SIZE = 0.5
 WEIGHT_ROWS = 256
 
-_FACTOR = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
 _BLANK[[*range(9, 14), 32]] = True
 END = np.uint64(1)
@@ -133,9 +133,7 @@ def tokenize(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     blank = _BLANK[octets]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(len(octets))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((octets + np.uint64(1)) * powers[: len(octets)])])
-    words = _mix((sums[ends] - sums[starts]) * inverses[starts])
+    words = Substrings(octets).hashes(starts, ends)
     words[words == END] += np.uint64(1)
     endings = octets[ends - 1].astype(np.int64) * 31 + octets[np.maximum(ends - 2, starts)]
     text_starts = np.cumsum([1, *(len(x) + 1 for x in encoded)])
@@ -148,23 +146,6 @@ def tokenize(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return all_words, all_endings, counts
 
 
-def _powers(size: int, kept: dict[str, tuple[np.ndarray, np.ndarray]] = {}) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's factor and of its inverse, kept for the next batch."""
-    if "powers" not in kept or len(kept["powers"][0]) < size:
-        both = []
-        for factor in (_FACTOR, pow(_FACTOR, -1, 2**64)):
-            run = np.full(max(size, BATCH_BYTES), factor, np.uint64)
-            run[0] = 1
-            both.append(np.cumprod(run))
-        kept["powers"] = both[0], both[1]
-    return kept["powers"]
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(29))
-
-
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut the input so that a batch has a bounded size, or is one text."""
     for frame in frames:

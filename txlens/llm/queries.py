@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import decontaminate, embeddings, language_model, lines, pieces, quality, simhash, surrogates
+from txlens.llm import decontaminate, embeddings, language_model, lines, pieces, quality, repeats, simhash, surrogates
 from txlens.llm.staging import stage
 
 
@@ -88,3 +88,9 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def model_file() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    removed = repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
