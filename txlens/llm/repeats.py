@@ -28,7 +28,8 @@ LENGTH = 50
 GRAM = 20
 GRAMS = LENGTH - GRAM + 1
 SEGMENT_BYTES = 1 << 20
-SHARES_PER_PART = 8
+# Shares of the suffix sort for each part of the texts, and the slices in which a task sorts one.
+SHARES_PER_PART, SLICES = 2, 4
 MOST_PARTS = 1 << 16
 NO_ID = -(2**63)
 
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     repeated = stage(_repeated_anchors(texts, parts), "anchors")
     shares = texts.groupBy("part").cogroup(repeated.groupBy("part")).applyInPandas(
-        _deal_out(parts, parts * SHARES_PER_PART), "share int, part int, ids binary, sizes binary, docs binary, octets binary"
+        _deal_out(parts, parts * SHARES_PER_PART), "share int, part int, slices binary, ids binary, sizes binary, docs binary, octets binary"
     )
     marks = stage(shares.groupBy("share").applyInPandas(_mark, "part int, ids binary, starts binary"), "repeats")
     removed = texts.groupBy("part").cogroup(marks.groupBy("part")).applyInPandas(
@@ -200,6 +201,7 @@ def _deal_out(parts: int, shares: int):
             runs_found = pd.DataFrame(
                 {
                     "share": (runs.anchors[chosen] % np.uint64(shares)).astype(np.int32),
+                    "slice": (runs.anchors[chosen] // np.uint64(shares) % np.uint64(SLICES)).astype(np.uint8),
                     "id": runs.ids[chosen],
                     "doc": doc_ids[runs.text[chosen]],
                     "size": runs.counts[chosen].astype(np.uint8),
@@ -211,12 +213,13 @@ def _deal_out(parts: int, shares: int):
             runs_found["octets"] = [runs.octets[a:b].tobytes() for a, b in zip(runs_found["at"], ends)]
             found.append(runs_found)
         if not found:
-            return pd.DataFrame(columns=["share", "part", "ids", "sizes", "docs", "octets"])
+            return pd.DataFrame(columns=["share", "part", "slices", "ids", "sizes", "docs", "octets"])
         all_ = pd.concat(found).sort_values(["share", "id", "doc"]).drop_duplicates(["share", "id"])
         rows = [
             (
                 share,
                 texts["part"].iloc[0],
+                group["slice"].to_numpy().tobytes(),
                 group["id"].to_numpy().tobytes(),
                 group["size"].to_numpy().tobytes(),
                 group["doc"].to_numpy().tobytes(),
@@ -224,22 +227,37 @@ def _deal_out(parts: int, shares: int):
             )
             for share, group in all_.groupby("share")
         ]
-        return pd.DataFrame(rows, columns=["share", "part", "ids", "sizes", "docs", "octets"])
+        return pd.DataFrame(rows, columns=["share", "part", "slices", "ids", "sizes", "docs", "octets"])
 
     return deal
 
 
 def _mark(frame: pd.DataFrame) -> pd.DataFrame:
     """For the first run of its kind in each part, which of its stretches an earlier document has."""
-    counts = [len(x) // 8 for x in frame["ids"]]
-    ids, docs, sizes = (
+    slices, ids, docs, sizes = (
         np.concatenate([np.frombuffer(x, kind) for x in frame[name]])
-        for name, kind in (("ids", np.uint64), ("docs", np.int64), ("sizes", np.uint8))
+        for name, kind in (("slices", np.uint8), ("ids", np.uint64), ("docs", np.int64), ("sizes", np.uint8))
     )
     sizes = sizes.astype(np.int64)
     octets = np.frombuffer(b"".join(frame["octets"]), np.uint8)
     widths = sizes + LENGTH - 1
     begins = np.cumsum(widths) - widths
+    bits = np.zeros(len(ids), np.int64)
+    for number in range(SLICES):
+        own = np.flatnonzero(slices == number)
+        if len(own):
+            bits[own] = _seen_before(ids[own], docs[own], sizes[own], begins[own], octets)
+    part = np.repeat(frame["part"].to_numpy(), frame["ids"].map(len).to_numpy() // 8)
+    marked = pd.DataFrame({"part": part, "ids": ids, "starts": bits})[bits != 0]
+    rows = [(key, group["ids"].to_numpy().tobytes(), group["starts"].to_numpy().tobytes()) for key, group in marked.groupby("part")]
+    return pd.DataFrame(rows, columns=["part", "ids", "starts"])
+
+
+def _seen_before(
+    ids: np.ndarray, docs: np.ndarray, sizes: np.ndarray, begins: np.ndarray, octets: np.ndarray
+) -> np.ndarray:
+    """One bit for each stretch of each run: whether a document before the run's own has it."""
+    widths = sizes + LENGTH - 1
     # Equal runs are indexed once, with the first document that has them.
     order = np.lexsort([docs, ids])
     new = np.concatenate([[True], ids[order][1:] != ids[order][:-1]])
@@ -271,13 +289,7 @@ def _mark(frame: pd.DataFrame) -> pd.DataFrame:
     covered = earliest[all_starts] < docs[run]
     bits = np.zeros(len(ids), np.int64)
     np.bitwise_or.at(bits, run[covered], np.int64(1) << nth[covered])
-    rows = []
-    for part, end, count in zip(frame["part"], np.cumsum(counts), counts):
-        own = np.arange(end - count, end)
-        own = own[bits[own] != 0]
-        if len(own):
-            rows.append((part, ids[own].tobytes(), bits[own].tobytes()))
-    return pd.DataFrame(rows, columns=["part", "ids", "starts"])
+    return bits
 
 
 def _remove(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
