@@ -24,6 +24,8 @@ BANDS, BAND_ROWS = 8, 2
 UNSPACED = r"\u2E80-\u9FFF\uAC00-\uD7AF\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
 ANCHORED = rf"(?=(.{{1,{SHINGLE_CHARACTERS}}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,{SHINGLE_CHARACTERS}}})\s*"
 
+SPACED = rf"(?=(.{{1,{SHINGLE_CHARACTERS}}}))\S{{1,{SHINGLE_CHARACTERS}}}\s*"
+
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` with each line that an earlier line nearly repeats taken out of its text.
@@ -115,4 +117,7 @@ def _lines(column: str) -> Column:
 
 
 def _shingles(column: str) -> Column:
-    return F.regexp_extract_all(column, F.lit(ANCHORED), 1)
+    """All shingles of a line, by the short pattern where the long one finds the same."""
+    return F.when(F.col(column).rlike(r"[\u0E00-\uFFFF]"), F.regexp_extract_all(column, F.lit(ANCHORED), 1)).otherwise(
+        F.regexp_extract_all(column, F.lit(SPACED), 1)
+    )
