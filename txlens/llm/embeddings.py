@@ -83,8 +83,8 @@ def _blocks(different: DataFrame, min_cosine: float) -> DataFrame:
     directions = {}
     for size, group in sample.groupby(sample.map(len)):
         unit = _unit(np.stack(group.to_list()))
-        # The leading eigenvectors of the covariance are the principal directions.
-        directions[size] = np.linalg.eigh(np.cov(unit.T).reshape(size, size))[1][:, ::-1][:, :GRID_DIRECTIONS]
+        # The leading eigenvectors of the second moments are the principal directions.
+        directions[size] = np.linalg.eigh(unit.T @ unit)[1][:, ::-1][:, :GRID_DIRECTIONS]
 
     def project(units: np.ndarray) -> np.ndarray:
         size = units.shape[1]
