@@ -135,3 +135,32 @@ def test_one_pass_metric_tables_match_their_queries(spark, data_root, folder):
     ]:
         _, expected = duckdb_rows(tables, catalog.sql_statement(query))
         assert_same_rows([tuple(r) for r in got[name].collect()], expected)
+
+
+def test_spikes_and_checks_do_not_need_a_metrics_root(spark, scratch):
+    src = write_edge_csv(scratch)
+    with_root = jobs.run_batch(spark, src, "csv", os.path.join(scratch, "a"), os.path.join(scratch, "metrics"))
+    without = jobs.run_batch(spark, src, "csv", os.path.join(scratch, "b"), None)
+    assert without.metric_paths == {}
+    assert (without.spikes, without.reconciliation) == (with_root.spikes, with_root.reconciliation)
+
+
+def test_split_writes_the_contract_only_and_replaces_both_sides(spark, scratch):
+    rows = spark.read.csv(write_edge_csv(scratch), header=True, schema=jobs.CONTRACT_SCHEMA)
+    root = os.path.join(scratch, "split")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        jobs.split_and_write(rows.withColumn("file_name", F.lit("x")), root)
+        jobs.split_and_write(rows.where("user_id = 1"), root)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(root).columns == [*CONTRACT_COLUMNS, "outcome"]
+    assert counts(jobs.split_counts(spark, root)) == {"curated": 1, "rejected": 0}
+
+
+def test_the_quality_report_names_an_absent_column(spark, scratch):
+    rows = spark.read.csv(write_edge_csv(scratch), header=True, schema=jobs.CONTRACT_SCHEMA)
+    rows.drop("purchase_amount").write.parquet(os.path.join(scratch, "purchases.parquet"))
+    report = {r["column_name"]: r for r in catalog.quality_report_job(spark, scratch).collect()}
+    assert report["purchase_amount"]["null_count"] is None and not report["purchase_amount"]["matches"]
+    assert report["user_id"]["matches"]

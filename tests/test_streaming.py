@@ -92,3 +92,32 @@ def test_running_totals(spark, scratch, landing):
         ("Failed", 7, 0.7), ("Success", 1, 0.1), ("Pending", 2, 0.2),
     ])
     assert_same_rows(run(stream.running_top_products, "top", k=1), [(1, "c", 9, 45.0)], ordered=True)
+
+
+def land(spark, folder, drop_id, landed, rows):
+    df = spark.createDataFrame([(drop_id, landed, *r) for r in rows], stream.DROP_SCHEMA)
+    df.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_file_with_an_old_time_is_still_ingested(spark, scratch, landing):
+    out = os.path.join(scratch, "old")
+    stream.ingest_drops(stream.read_drops(spark, landing, 1), out, out + "-ckpt")
+    before = set(os.listdir(landing))
+    land(spark, landing, 4, t("2024-01-03 00:00:00"), DROPS[0][2])
+    for name in set(os.listdir(landing)) - before:
+        eight_days_ago = os.path.getmtime(os.path.join(landing, name)) - 8 * 86400
+        os.utime(os.path.join(landing, name), (eight_days_ago, eight_days_ago))
+    stream.ingest_drops(stream.read_drops(spark, landing, 1), out, out + "-ckpt")
+    assert stream.read_ingested(spark, out).count() == 14
+
+
+def test_a_drop_without_rows_changes_nothing(spark, scratch):
+    folder, out = os.path.join(scratch, "with-empty"), os.path.join(scratch, "lateness")
+    for drop in [DROPS[0], (9, t("2024-01-02 00:30:00"), []), *DROPS[1:]]:
+        land(spark, folder, *drop)
+        stream.track_lateness(stream.read_drops(spark, folder, 1), out, out + "-ckpt")
+    late = [tuple(r) for r in stream.read_late_rows(spark, out).collect()]
+    assert_same_rows(late, [
+        (2, t("2024-01-02 01:00:00"), 2, t("2024-01-01 05:59:59")),
+        (3, t("2024-01-02 02:00:00"), 1, t("2024-01-01 13:59:00")),
+    ])

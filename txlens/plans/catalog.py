@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.contract import CONTRACT_TYPE_NAMES
 from txlens.functions.rules import is_valid
 from txlens.operators import measures, outliers, quality, timeline, verification
 from txlens.plans import jobs
@@ -116,13 +117,19 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     column) is returned as computed.
     """
     stored = spark.read.parquet(table_path(tables_dir, PURCHASES))
+    # A column that the export lacks counts as NULL, and the report says that it is absent.
+    absent = {c: F.lit(None).cast(kind) for c, kind in CONTRACT_TYPE_NAMES.items() if c not in stored.columns}
     valid = is_valid()
     observation = Observation("accounting")
-    observed = stored.observe(
-        observation,
-        F.count(F.lit(1)).alias("ingested"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("rejected"),
+    observed = (
+        stored.withColumns(absent)
+        .observe(
+            observation,
+            F.count(F.lit(1)).alias("ingested"),
+            F.count_if(valid).alias("valid"),
+            F.count_if(~valid).alias("rejected"),
+        )
+        .drop(*absent)
     )
     rows = quality.quality_report(observed).collect()
     counts = observation.get
@@ -285,11 +292,9 @@ def sample_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole-table totals of valid rows against the sums of the per-region tables.
-
-    Both sides come from one GROUPING SETS scan of the valid rows.
-    """
-    return verification.reconcile_by_key(valid_purchases(spark, tables_dir), "region")
+    """Whole-table totals of valid rows against the sums of the per-region metric tables."""
+    valid = valid_purchases(spark, tables_dir)
+    return verification.reconcile(valid, measures.sales_by(valid, "region"), measures.failure_rate_by(valid, "region"))
 
 
 # ---------------------------------------------------- data-quality watch ----

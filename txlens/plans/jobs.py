@@ -90,7 +90,8 @@ def split_and_write(df: DataFrame, root: str) -> SplitResult:
     """
     obs = Observation("raw_profile")
     observed = df.observe(obs, *profile_metrics([c for c in CONTRACT_COLUMNS if c in df.columns]))
-    write_dataset(mark_outcome(observed), root, partition_by=[OUTCOME])
+    kept = [c for c in CONTRACT_COLUMNS if c in df.columns]
+    write_dataset(mark_outcome(observed).select(*kept, OUTCOME), root, partition_by=[OUTCOME])
     got = obs.get
     nulls = {k.split(":", 1)[1]: int(v) for k, v in got.items() if k.startswith("null:")}
     accounting = {k: int(got[k]) for k in ("ingested", "valid", "rejected")}
@@ -289,23 +290,25 @@ def run_batch(
     valid = split.side(spark, CURATED)
     metric_paths = write_metrics(valid, metrics_root, k, minutes)
     run = BatchRun(split=split, type_check=type_check, metric_paths=metric_paths)
+    # Only the writes depend on the metrics root: without one, the detectors
+    # and checks read the same tables from the checkpointed aggregate.
     if metric_paths:
-        # The failure-ratio table is read from its written copy, once, by
-        # all three detectors; the flagged rows are few (at most one per region).
-        rates = spark.read.parquet(metric_paths["failed_ratio"])
-        flagged = detect_spikes(rates, spike_threshold, spike_multiplier, spike_percentile).collect()
-        run.spikes = {d: [r for r in flagged if r["detector"] == d] for d in ("threshold", "stddev", "percentile")}
-        for row in flagged:
-            log.warning("spike (%s): region %r failure ratio %s", row["detector"], row["region"], row["failed_ratio"])
-        # Whole-table totals were observed while the curated rows were written.
-        sales = spark.read.parquet(metric_paths["sales_by_region"])
-        run.reconciliation = reconcile_known(
-            sales, rates, split.accounting["valid"], split.valid_failed, split.valid_amount
-        ).collect()
-        for row in run.reconciliation:
-            if not row["matches"]:
-                log.warning("reconciliation %s: expected %s, got %s", row["check"], row["expected"], row["actual"])
-        run.written = split_counts(spark, split_root).unionByName(metric_counts(spark, metric_paths, "dataset"))
+        rates, sales = (spark.read.parquet(metric_paths[name]) for name in ("failed_ratio", "sales_by_region"))
     else:
-        run.written = split_counts(spark, split_root)
+        tables = metric_tables(valid, k, minutes)
+        rates, sales = tables["failed_ratio"], tables["sales_by_region"]
+    flagged = detect_spikes(rates, spike_threshold, spike_multiplier, spike_percentile).collect()
+    run.spikes = {d: [r for r in flagged if r["detector"] == d] for d in ("threshold", "stddev", "percentile")}
+    for row in flagged:
+        log.warning("spike (%s): region %r failure ratio %s", row["detector"], row["region"], row["failed_ratio"])
+    # Whole-table totals were observed while the curated rows were written.
+    run.reconciliation = reconcile_known(
+        sales, rates, split.accounting["valid"], split.valid_failed, split.valid_amount
+    ).collect()
+    for row in run.reconciliation:
+        if not row["matches"]:
+            log.warning("reconciliation %s: expected %s, got %s", row["check"], row["expected"], row["actual"])
+    run.written = split_counts(spark, split_root)
+    if metric_paths:
+        run.written = run.written.unionByName(metric_counts(spark, metric_paths, "dataset"))
     return run

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    # Static, whatever the session says: a partition without new rows must not keep its old ones.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

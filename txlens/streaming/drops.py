@@ -53,12 +53,12 @@ DROP_SCHEMA = T.StructType(
 BATCH = "batch_id"
 
 
-def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1, max_file_age: str = "7d") -> DataFrame:
+def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1, max_file_age: str = "36500d") -> DataFrame:
     """Streaming DataFrame of the drop files under ``landing``, oldest first.
 
-    ``max_file_age`` is how much older than the newest file a not yet seen
-    file may be and still be read; files landing with an old modification
-    time (copies that keep their times) need a larger value.
+    Files of any age are read. A shorter ``max_file_age`` drops files that are
+    that much older than the newest one, and in turn keeps the checkpoint's
+    list of seen files short; use it only where no drop can come late.
     """
     return (
         spark.readStream.schema(DROP_SCHEMA)
@@ -267,6 +267,16 @@ def _lateness_summary(flagged: DataFrame, key: str, minutes: int) -> DataFrame:
     )
 
 
+def _carried_over(spark: SparkSession, prior: DataFrame | None) -> DataFrame:
+    """The summary of a micro-batch without rows."""
+    mark = prior if prior is not None else spark.range(1).select(F.lit(None).cast("timestamp").alias("_prior"))
+    values = {"kind": F.lit("all"), "high_water": F.col("_prior")}
+    fields = T.StructType.fromDDL(SUMMARY_SCHEMA).fields
+    return mark.select(
+        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields if f.name != BATCH)
+    )
+
+
 def track_lateness(
     drops: DataFrame,
     root: str,
@@ -296,6 +306,9 @@ def track_lateness(
         batch = batch.persist()
         try:
             summary = _lateness_summary(_flag_late(batch, prior, delay_hours), key, minutes)
+            if batch.isEmpty():
+                # A drop without rows hands the high-water mark on unchanged.
+                summary = _carried_over(spark, prior)
             # Rows per micro-batch: keys x buckets it touches, plus one per
             # drop file and per key; small, so one file.
             _write_partition(summary.withColumn(BATCH, F.lit(batch_id)), root, [BATCH], files=1)
@@ -357,8 +370,9 @@ def _snapshot_writer(output: str, finish=None):
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete snapshot written by a running-total job."""
     snaps = spark.read.parquet(output)
-    latest = snaps.agg(F.max(BATCH).alias("_latest"))
-    return snaps.join(F.broadcast(latest), F.col(BATCH) == F.col("_latest")).drop(BATCH, "_latest")
+    # A scalar subquery on the partition column, so that only the newest snapshot's files are read.
+    latest = snaps.agg(F.max(BATCH)).scalar()
+    return snaps.where(F.col(BATCH) == latest).drop(BATCH)
 
 
 def _running(
