@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txlens.contract import CONTRACT_TYPE_NAMES
 from txlens.functions.rules import is_valid
-from txlens.operators import measures, outliers, quality, timeline, verification
+from txlens.operators import buyers, labels, measures, outliers, quality, timeline, verification
 from txlens.plans import jobs
 from txlens.session import new_run_folder
 from txlens.sources.conform import conform_to_contract
@@ -348,9 +348,35 @@ def partner_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# -------------------------------------------------------------- buyers ----
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new buyers that buy again in each later month."""
+    return buyers.retention(valid_purchases(spark, tables_dir))
+
+
+def failed_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, failed payments made good within a week, and the amount lost with the others."""
+    return buyers.payment_recovery(valid_purchases(spark, tables_dir), within_days=7)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share two baskets or more, and how much more often than by chance."""
+    return buyers.bought_together(valid_purchases(spark, tables_dir), min_baskets=2)
+
+
 # ---------------------------------------------------------------- jobs ----
 
 
+def label_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the export with misspelt statuses and regions repaired first."""
+    repaired = labels.unify_labels(labels.repair_status(purchases(spark, tables_dir)), "region")
+    root = new_run_folder(spark, "label-repair")
+    jobs.split_and_write(repaired, root)
+    return jobs.read_split_with_outcome(spark, root)
+
+
 def metrics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four metric tables under a fresh root; their row counts read back."""
     root = new_run_folder(spark, "metrics-export")
@@ -371,7 +397,6 @@ def batch_transaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.written
 
 
-
 # ------------------------------------------------------- SQL statements ----
 
 _SQL_DIR = Path(__file__).with_name("sql")
