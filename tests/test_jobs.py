@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import write_edge_csv
+from tests.fixtures import transactions, ts, write_edge_csv
 from txlens.contract import CONTRACT_COLUMNS
 from txlens.plans import catalog, jobs
 
@@ -164,3 +164,33 @@ def test_the_quality_report_names_an_absent_column(spark, scratch):
     report = {r["column_name"]: r for r in catalog.quality_report_job(spark, scratch).collect()}
     assert report["purchase_amount"]["null_count"] is None and not report["purchase_amount"]["matches"]
     assert report["user_id"]["matches"]
+
+
+def test_partner_rows_that_repeat_the_export_are_counted(spark, scratch):
+    # Made up for the test: the first two partner rows repeat the export's row, the third differs by a cent.
+    when = ts("2025-01-01 10:00:00")
+    transactions(spark, [(1, 2, "Toys", when, 10.1, "North", "A", "Success")] * 2).write.parquet(
+        os.path.join(scratch, "purchases.parquet")
+    )
+    rows = [(1, 2, "Toys", when, cents / 100, "North", "Success", "web") for cents in (1010, 1010, 1011)]
+    spark.createDataFrame(
+        rows,
+        "user_id bigint, product_id bigint, product_category string, transaction_datetime timestamp,"
+        " purchase_amount double, region string, transaction_status string, channel string",
+    ).withColumn("purchase_amount", F.col("purchase_amount").cast("decimal(12,2)")).write.parquet(
+        os.path.join(scratch, "partner_purchases.parquet")
+    )
+    overlap = catalog.partner_overlap(spark, scratch)
+    assert [r.asDict() for r in overlap.collect()] == [
+        {"channel": "web", "region": "North", "rows": 3, "overlapping_rows": 2, "overlap_share": pytest.approx(2 / 3)}
+    ]
+
+
+def test_a_batch_run_may_keep_the_sides_apart(spark, scratch):
+    src = write_edge_csv(scratch)
+    apart = (os.path.join(scratch, "curated"), os.path.join(scratch, "rejected"))
+    run = jobs.run_batch(spark, src, "csv", apart, None)
+    assert counts(run.written) == {"curated": 10, "rejected": 6}
+    together = jobs.run_batch(spark, src, "csv", os.path.join(scratch, "split"), None)
+    assert run.figures() == together.figures()
+    assert run.sample["rows"] == 10

@@ -121,3 +121,21 @@ def test_a_drop_without_rows_changes_nothing(spark, scratch):
         (2, t("2024-01-02 01:00:00"), 2, t("2024-01-01 05:59:59")),
         (3, t("2024-01-02 02:00:00"), 1, t("2024-01-01 13:59:00")),
     ])
+
+
+def test_the_top_products_of_many_micro_batches_match_one(spark, scratch, landing):
+    def run(name, drops_per_batch):
+        out = os.path.join(scratch, name)
+        drops = stream.read_drops(spark, landing, drops_per_batch)
+        stream.running_top_products(drops, out, os.path.join(scratch, f"{name}-checkpoint"), k=2)
+        return [tuple(r) for r in stream.read_latest_snapshot(spark, out).collect()]
+
+    assert_same_rows(run("single", 1), run("whole", 100), ordered=True)
+
+
+def test_a_snapshot_before_the_first_valid_row_is_empty(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    spark.createDataFrame([], stream.DROP_SCHEMA).coalesce(1).write.parquet(folder)
+    out = os.path.join(scratch, "sales")
+    stream.running_sales_by_region(stream.read_drops(spark, folder), out, os.path.join(scratch, "checkpoint"))
+    assert stream.read_latest_snapshot(spark, out).collect() == []

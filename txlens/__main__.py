@@ -24,7 +24,9 @@ def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="txlens", description="Validate and analyse a transaction export.")
     parser.add_argument("--input", required=True, nargs="+", help="input files or folders")
     parser.add_argument("--format", required=True, choices=["csv", "parquet"])
-    parser.add_argument("--split-root", required=True, help="where curated and rejected rows are written")
+    split = parser.add_mutually_exclusive_group(required=True)
+    split.add_argument("--split-root", help="where curated and rejected rows are written")
+    split.add_argument("--split-paths", nargs=2, metavar=("CURATED", "REJECTED"), help="a path for each of the two")
     parser.add_argument("--metrics-root", default=None, help="where the metric tables are written; unset: not written")
     parser.add_argument("--top-k", type=int, default=10)
     parser.add_argument("--bucket-minutes", type=int, default=60)
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> dict:
         spark,
         args.input,
         args.format,
-        args.split_root,
+        args.split_root or tuple(args.split_paths),
         args.metrics_root,
         k=args.top_k,
         minutes=args.bucket_minutes,
@@ -56,6 +58,9 @@ def main(argv: list[str] | None = None) -> dict:
         "written": {r["dataset"]: r["rows"] for r in run.written.collect()},
         "spikes": {d: [r["region"] for r in rows] for d, rows in run.spikes.items()},
         "reconciliation": [r.asDict() for r in run.reconciliation],
+        "total_amount": run.split.valid_amount,
+        "status_shares": run.status_shares,
+        "sample": run.sample,
     }
     print(json.dumps(summary, default=str))
     return summary

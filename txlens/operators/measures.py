@@ -102,7 +102,8 @@ def _product_totals(df: DataFrame, keys: list[str], amount: str) -> DataFrame:
     )
 
 
-def _rank_order(product_keys: tuple[str, ...]) -> list[Column]:
+def rank_order(product_keys: tuple[str, ...] = PRODUCT_KEYS) -> list[Column]:
+    """Order of product totals from the best seller down, the same in every run."""
     return [F.col("units_sold").desc(), F.col("revenue").desc()] + [
         F.col(k).asc_nulls_last() for k in product_keys
     ]
@@ -122,7 +123,7 @@ def top_products(
     each task keeps its best ``k`` groups, no full sort.
     """
     totals = _product_totals(df, list(product_keys), amount)
-    return totals.orderBy(*_rank_order(product_keys)).limit(k)
+    return totals.orderBy(*rank_order(product_keys)).limit(k)
 
 
 def top_products_by(
@@ -140,7 +141,7 @@ def top_products_by(
     """
     keys = _keys(key)
     totals = _product_totals(df, keys + list(product_keys), amount)
-    w = Window.partitionBy(*keys).orderBy(*_rank_order(product_keys))
+    w = Window.partitionBy(*keys).orderBy(*rank_order(product_keys))
     return (
         totals.withColumn("rank_in_region", F.row_number().over(w))
         .where(F.col("rank_in_region") <= k)

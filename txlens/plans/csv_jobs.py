@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.rules import is_valid
-from txlens.plans.jobs import SplitResult, read_split_with_outcome, split_and_write
+from txlens.plans.jobs import SplitResult, read_split_with_outcome, run_batch, split_and_write
 from txlens.sources.readers import read_csv_transactions
 
 
@@ -29,6 +29,19 @@ def ingest_csv(spark: SparkSession, path: str | list[str], split_root: str) -> S
     return split_and_write(read_delivered(spark, path), split_root)
 
 
+def batch_report(
+    spark: SparkSession, path: str | list[str], curated_path: str, rejected_path: str, metrics_root: str | None = None
+) -> DataFrame:
+    """The whole batch run over delivered files: (section, item, value) of every figure, spike and check.
+
+    Curated and rejected records replace what was at their two paths. Metric
+    tables are written only under a ``metrics_root``; the rest of the report
+    does not depend on it.
+    """
+    run = run_batch(spark, path, "csv", (curated_path, rejected_path), metrics_root)
+    return spark.createDataFrame(run.figures(), "section string, item string, value double")
+
+
 def file_accounting(records: DataFrame, files: DataFrame | None = None, file_col: str = "source_file") -> DataFrame:
     """Per file: records read, and how many were curated or rejected.
 
@@ -50,4 +63,4 @@ def file_accounting(records: DataFrame, files: DataFrame | None = None, file_col
     )
 
 
-__all__ = ["file_accounting", "ingest_csv", "read_delivered", "read_split_with_outcome"]
+__all__ = ["batch_report", "file_accounting", "ingest_csv", "read_delivered", "read_split_with_outcome"]

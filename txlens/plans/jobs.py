@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from txlens.contract import AMOUNT, CONTRACT_COLUMNS, CONTRACT_SCHEMA, CONTRACT_TYPE_NAMES, CURATED, EVENT_TIME, REJECTED
 from txlens.functions.ratios import half_up_ratio
 from txlens.functions.rules import is_failed, is_valid
-from txlens.operators.measures import PRODUCT_KEYS
+from txlens.operators.ledger import combine_feeds, merge_purchases
+from txlens.operators.measures import PRODUCT_KEYS, rank_order, status_share
 from txlens.operators.outliers import detect_spikes
 from txlens.operators.quality import OUTCOME, mark_outcome, rejected_rows, valid_rows
 from txlens.operators.timeline import bucket_start, failure_timeline, with_previous_count
-from txlens.operators.verification import reconcile_known
+from txlens.operators.verification import reconcile_known, sample_summary
 from txlens.session import shared_folder
 from txlens.sources.readers import read_transactions, stored_schema
 from txlens.sources.writers import write_dataset
@@ -55,9 +56,12 @@ def profile_metrics(columns: list[str] | None = None) -> list:
 
 @dataclass
 class SplitResult:
-    """Where the split went, and what was observed on the raw rows."""
+    """Where the split went, and what was observed on the raw rows.
 
-    root: str
+    ``root`` is one folder for both sides, or a (curated, rejected) pair of paths.
+    """
+
+    root: str | tuple[str, str]
     null_counts: dict[str, int]
     accounting: dict[str, int]
     valid_failed: int = 0
@@ -67,12 +71,14 @@ class SplitResult:
         return read_side(spark, self.root, outcome)
 
 
-def read_side(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+def read_side(spark: SparkSession, root: str | tuple[str, str], outcome: str) -> DataFrame:
     """The curated or rejected rows of a split written under ``root``.
 
     Partition pruning reads only that side's folder; an absent side (no
     rows) reads as empty.
     """
+    if not isinstance(root, str):
+        return spark.read.schema(CONTRACT_SCHEMA).parquet(root[outcome == REJECTED])
     return (
         spark.read.schema(SPLIT_SCHEMA)
         .parquet(root)
@@ -81,17 +87,22 @@ def read_side(spark: SparkSession, root: str, outcome: str) -> DataFrame:
     )
 
 
-def split_and_write(df: DataFrame, root: str) -> SplitResult:
+def split_and_write(df: DataFrame, root: str | tuple[str, str]) -> SplitResult:
     """Write curated and rejected rows in one pass, replacing earlier output.
 
     Rows land in ``root/outcome=curated`` and ``root/outcome=rejected`` with
     the eight contract columns. The NULL profile and the ingested, valid and
-    rejected counts are observed during the same scan.
+    rejected counts are observed during the same scan. A pair of paths keeps
+    the two sides apart, at the cost of a second scan.
     """
     obs = Observation("raw_profile")
     observed = df.observe(obs, *profile_metrics([c for c in CONTRACT_COLUMNS if c in df.columns]))
     kept = [c for c in CONTRACT_COLUMNS if c in df.columns]
-    write_dataset(mark_outcome(observed).select(*kept, OUTCOME), root, partition_by=[OUTCOME])
+    if isinstance(root, str):
+        write_dataset(mark_outcome(observed).select(*kept, OUTCOME), root, partition_by=[OUTCOME])
+    else:
+        write_dataset(valid_rows(observed).select(*kept), root[0])
+        write_dataset(rejected_rows(df).select(*kept), root[1])
     got = obs.get
     nulls = {k.split(":", 1)[1]: int(v) for k, v in got.items() if k.startswith("null:")}
     accounting = {k: int(got[k]) for k in ("ingested", "valid", "rejected")}
@@ -103,24 +114,17 @@ def write_split_to_paths(df: DataFrame, curated_path: str, rejected_path: str) -
     """Write curated and rejected rows to two unrelated locations.
 
     For when the two sides must live apart (other buckets, other owners).
-    This reads the input twice, once per side, where :func:`split_and_write`
-    reads it once; each side keeps the eight contract columns and replaces
+    This reads the input twice, once per side, where one root for both needs
+    a single scan; each side keeps the eight contract columns and replaces
     what was at its path.
     """
-    write_dataset(valid_rows(df), curated_path)
-    write_dataset(rejected_rows(df), rejected_path)
+    split_and_write(df, (curated_path, rejected_path))
     return curated_path, rejected_path
 
 
-def split_counts(spark: SparkSession, root: str) -> DataFrame:
+def split_counts(spark: SparkSession, root: str | tuple[str, str]) -> DataFrame:
     """(dataset, rows) of the curated and rejected sides, read back."""
-    return _count_rows(
-        [
-            (CURATED, read_side(spark, root, CURATED)),
-            (REJECTED, read_side(spark, root, REJECTED)),
-        ],
-        name_col="dataset",
-    )
+    return _count_rows([(side, read_side(spark, root, side)) for side in (CURATED, REJECTED)], name_col="dataset")
 
 
 def _count_rows(named: list[tuple[str, DataFrame]], name_col: str) -> DataFrame:
@@ -140,7 +144,7 @@ def ingest(
     spark: SparkSession,
     input_path: str | list[str],
     source_format: str,
-    split_root: str,
+    split_root: str | tuple[str, str],
     partitions: int | None = None,
 ) -> SplitResult:
     """Read by the contract schema, mark each row, write both sides."""
@@ -193,11 +197,10 @@ def metric_tables(valid: DataFrame, k: int = 10, minutes: int = 60) -> dict[str,
     products = by_product.select(
         *PRODUCT_KEYS, F.col("_rows").alias("units_sold"), F.col("_amount").alias("revenue")
     )
-    rank = [F.col("units_sold").desc(), F.col("revenue").desc()] + [F.col(c).asc_nulls_last() for c in PRODUCT_KEYS]
     buckets = by_bucket.select("region", F.col("_bucket").alias("bucket_start"), F.col("_rows").alias("failed_count"))
     return {
         "sales_by_region": by_region.select("region", F.col("_amount").alias("total_sales")),
-        "top_products": products.orderBy(*rank).limit(k),
+        "top_products": products.orderBy(*rank_order()).limit(k),
         "failed_ratio": rates,
         "failed_by_interval": with_previous_count(buckets, "region").orderBy("region", "bucket_start"),
     }
@@ -231,6 +234,20 @@ def write_timeline(valid: DataFrame, path: str, minutes: int = 60, key: str = "r
     return write_dataset(failure_timeline(valid, minutes, key).orderBy(key, "bucket_start"), path)
 
 
+def write_ledger(spark: SparkSession, feeds: dict[str, DataFrame], split_root: str, ledger_path: str) -> DataFrame:
+    """Split each feed's rows under ``split_root``, merge the valid ones into a ledger, and read it back.
+
+    ``split_root`` holds ``outcome=curated|rejected`` with a folder per feed,
+    so each feed is scanned once. Both targets are replaced.
+    """
+    rows = combine_feeds(feeds)
+    write_dataset(mark_outcome(rows), split_root, partition_by=[OUTCOME, "feed"])
+    schema = T.StructType(rows.schema.fields + [T.StructField(OUTCOME, T.StringType(), True)])
+    valid = spark.read.schema(schema).parquet(split_root).where(F.col(OUTCOME) == CURATED)
+    write_dataset(merge_purchases(valid, list(feeds)), ledger_path)
+    return spark.read.parquet(ledger_path)
+
+
 # ----------------------------------------------------------- whole run ----
 
 
@@ -243,8 +260,22 @@ class BatchRun:
     metric_paths: dict[str, str]
     spikes: dict[str, list] = field(default_factory=dict)
     reconciliation: list = field(default_factory=list)
+    status_shares: dict[str, float] = field(default_factory=dict)
+    sample: dict[str, float | None] = field(default_factory=dict)
     written: DataFrame | None = None
 
+    def figures(self) -> list[tuple[str, str | None, float | None]]:
+        """Every reported figure as (section, item, value)."""
+        found: list[tuple[str, str | None, float | None]] = []
+        found += [("rows", name, rows) for name, rows in self.split.accounting.items()]
+        found += [("nulls", column, rows) for column, rows in self.split.null_counts.items()]
+        found += [("total", "amount", self.split.valid_amount)]
+        found += [("status_share", status, share) for status, share in self.status_shares.items()]
+        found += [("sample", name, value) for name, value in self.sample.items()]
+        found += [(detector, r["region"], r["failed_ratio"]) for detector, rows in self.spikes.items() for r in rows]
+        found += [("check", row["check"], row["matches"]) for row in self.reconciliation]
+        return [(section, item, None if value is None else float(value)) for section, item, value in found]
+
 
 def _type_check(spark: SparkSession, input_path, source_format: str) -> list[tuple[str, str, str | None, bool]]:
     """Stored type of each contract column. CSV carries no types, so it is
@@ -266,7 +297,7 @@ def run_batch(
     spark: SparkSession,
     input_path: str | list[str],
     source_format: str,
-    split_root: str,
+    split_root: str | tuple[str, str],
     metrics_root: str | None,
     k: int = 10,
     minutes: int = 60,
@@ -282,8 +313,9 @@ def run_batch(
     tables from the written curated rows; run the three spike detectors on
     the written failure-ratio table (computed once, read by all three);
     reconcile the observed totals of valid rows against the written metric
-    tables. The raw input is scanned once, and the curated rows once (one
-    GROUPING SETS aggregation feeds all four metric tables).
+    tables. The raw input is scanned once, and one GROUPING SETS aggregation
+    over the curated rows feeds all four metric tables. ``split_root`` may be
+    a (curated, rejected) pair of paths.
     """
     type_check = _type_check(spark, input_path, source_format.lower())
     split = ingest(spark, input_path, source_format, split_root, partitions)
@@ -308,6 +340,9 @@ def run_batch(
     for row in run.reconciliation:
         if not row["matches"]:
             log.warning("reconciliation %s: expected %s, got %s", row["check"], row["expected"], row["actual"])
+    run.status_shares = {row["transaction_status"]: row["share"] for row in status_share(valid).collect()}
+    sample = sample_summary(valid).first()
+    run.sample = {"rows": sample["sample_rows"], "amount": sample["total_amount"], "failed_ratio": sample["failed_ratio"]}
     run.written = split_counts(spark, split_root)
     if metric_paths:
         run.written = run.written.unionByName(metric_counts(spark, metric_paths, "dataset"))

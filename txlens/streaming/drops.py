@@ -145,6 +145,29 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*DROP_KEYS, *CONTRACT_COLUMNS, "outcome")
 
 
+# --------------------------------------------------------------- ledger ----
+
+
+def keep_ledger(
+    drops: DataFrame, output: str, checkpoint: str, until_done: bool = True, partitions: int = 32
+) -> StreamingQuery:
+    """Append each valid purchase to the ledger under ``output`` when it first arrives.
+
+    Rows equal in all eight contract columns are one purchase, however much
+    later they come again, so the state keeps every purchase and grows with
+    the ledger; use the RocksDB state store for long histories. The drop named
+    with a purchase is its first if ``drops`` brings one drop per micro-batch.
+    """
+    first = drops.where(valid_filter()).dropDuplicates(list(CONTRACT_COLUMNS)).select(*CONTRACT_COLUMNS, *DROP_KEYS)
+    writer = first.writeStream.format("parquet").option("path", output).outputMode("append")
+    return _run(drops, writer, checkpoint, until_done, partitions)
+
+
+def read_ledger(spark: SparkSession, output: str) -> DataFrame:
+    """The ledger as written by :func:`keep_ledger`, one row per purchase."""
+    return spark.read.parquet(output).select(*CONTRACT_COLUMNS, *DROP_KEYS)
+
+
 # ----------------------------------------------------------- accounting ----
 
 
@@ -357,12 +380,16 @@ def read_late_share(spark: SparkSession, root: str, key: str = "region") -> Data
 # -------------------------------------------------------- running totals ----
 
 
+def _write_snapshot(snapshot: DataFrame, output: str, batch_id: int) -> None:
+    """Write a micro-batch's snapshot, replacing an earlier try. One without rows still stores its columns."""
+    # No coalesce here: it is a narrow dependency, and would pull the
+    # state store partitions of this micro-batch into a single task.
+    snapshot.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+
+
 def _snapshot_writer(output: str, finish=None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snap = finish(batch) if finish is not None else batch
-        # No coalesce here: it is a narrow dependency, and would pull the
-        # state store partitions of this micro-batch into a single task.
-        _write_partition(snap.withColumn(BATCH, F.lit(batch_id)), output, [BATCH])
+        _write_snapshot(finish(batch) if finish is not None else batch, output, batch_id)
 
     return write_batch
 
@@ -412,11 +439,9 @@ def running_status_share(drops: DataFrame, output: str, checkpoint: str, until_d
     agg = drops.where(valid_filter()).groupBy(STATUS).agg(F.count(F.lit(1)).alias("transactions"))
 
     def finish(snapshot: DataFrame) -> DataFrame:
-        total = snapshot.agg(F.sum("transactions").alias("_all"))
-        return (
-            snapshot.crossJoin(F.broadcast(total))
-            .select(STATUS, "transactions", F.try_divide(F.col("transactions"), F.col("_all")).alias("share"))
-        )
+        # One row per status, so one group is small; the state is read once.
+        total = F.sum("transactions").over(Window.partitionBy(F.lit(0)))
+        return snapshot.select(STATUS, "transactions", (F.col("transactions") / total).alias("share"))
 
     return _running(agg, output, checkpoint, until_done, finish)
 
@@ -428,7 +453,8 @@ def running_top_products(
 
     The state holds one row per (product, category), which grows with the
     catalog, so it is spread over more state partitions than the
-    per-region totals.
+    per-region totals. Units and revenue only grow, so the new top ``k`` lies
+    within the last one and the products that a micro-batch changed.
     """
     agg = (
         drops.where(valid_filter())
@@ -436,10 +462,15 @@ def running_top_products(
         .agg(F.count(F.lit(1)).alias("units_sold"), F.sum(AMOUNT).alias("revenue"))
     )
 
-    def finish(snapshot: DataFrame) -> DataFrame:
-        order = [F.col("units_sold").desc(), F.col("revenue").desc()] + [
-            F.col(c).asc_nulls_last() for c in measures.PRODUCT_KEYS
-        ]
-        return snapshot.orderBy(*order).limit(k)
-
-    return _running(agg, output, checkpoint, until_done, finish, partitions)
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        totals = changed
+        if batch_id > 0:
+            last = changed.sparkSession.read.schema(changed.schema).parquet(f"{output}/{BATCH}={batch_id - 1}")
+            totals = (
+                changed.union(last)
+                .groupBy(*measures.PRODUCT_KEYS)
+                .agg(F.max("units_sold").alias("units_sold"), F.max("revenue").alias("revenue"))
+            )
+        _write_snapshot(totals.orderBy(*measures.rank_order()).limit(k), output, batch_id)
+
+    return _run(agg, agg.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, until_done, partitions)
