@@ -11,7 +11,7 @@ Three kinds of job:
   log makes each micro-batch's output appear exactly once.
 - Running totals (sales, failure rate, status share, top products) are
   Structured Streaming aggregations. Their state lives in the state store and
-  is checkpointed; each micro-batch's complete result is written as a
+  is checkpointed; each micro-batch's result is written as a
   versioned snapshot, and the latest snapshot is the current answer.
 - Per-drop jobs (accounting; late rows, late share and failure buckets)
   run in ``foreachBatch``. Each micro-batch writes its own partition
