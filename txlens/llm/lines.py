@@ -90,7 +90,13 @@ def alike(lines: DataFrame, min_similarity: float) -> DataFrame:
         "key", F.explode("bands").alias("band")
     )
     # Two leaders for each band; comparing all pairs would grow with the square of a group.
-    leaders = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    # Each band draws its own, so lines that one band's leaders do not link meet others in the next.
+    draw = F.xxhash64("band", "key")
+    leaders = (
+        banded.groupBy("band")
+        .agg(F.min_by("key", draw).alias("low"), F.max_by("key", draw).alias("high"))
+        .where("low != high")
+    )
     pairs = stage(
         banded.join(leaders, "band")
         .select("key", F.explode(F.array("low", "high")).alias("leader"))
