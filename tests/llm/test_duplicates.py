@@ -89,6 +89,34 @@ def test_one_line_of_each_group_stays(spark):
     }
 
 
+def alike_by_brute_force(texts):
+    """Pairs of places in ``texts`` whose sets of 12-character shingles have a similarity of 0.8 or more."""
+    sets = [{text[i : i + 12] for i in range(max(1, len(text) - 11))} for text in texts]
+    pairs = [(i, j) for j in range(len(sets)) for i in range(j)]
+    return [(i, j) for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+
+
+def check_groups_of_lines(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
+    expected = connected_components(spark.createDataFrame(alike_by_brute_force(texts), "a long, b long"))
+    found = {row.node: row.component for row in lines.groups_of_alike(rows, 0.8).collect()}
+    assert found == {row.node: row.component for row in expected.collect()}
+
+
+def test_lines_are_compared_from_every_character_on(spark):
+    draw = random.Random(2)
+
+    def words(*sizes):
+        return " ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(size)) for size in sizes)
+
+    short_words = words(*[8] * 8, *[2] * 9, *[8] * 6)
+    long_words = words(*[9] * 9)
+    texts = [short_words, short_words[:84] + "Z" + short_words[85:], long_words, long_words[:45] + "Z" + long_words[46:]]
+    assert alike_by_brute_force(texts) == [(0, 1)]
+    odd = [text for text in dict.fromkeys(made_texts()) if text]
+    check_groups_of_lines(spark, texts + odd + ["a\rb" * 40, "a\rb" * 40 + "!", "\u65e5\u672c\U0001f600" * 50, "short?"])
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centers = draw.normal(size=(6, 12))

@@ -1,11 +1,9 @@
 """Fuzzy line deduplication by MinHash.
 
-Lines are compared as sets of character shingles. A shingle begins at each
-word, at each character of scripts written without spaces, and again inside
-very long words; it runs on over the following words. MinHash signatures,
-grouped into bands, bring lines together that probably share most shingles.
-Each line is then compared exactly with the leaders of its bands, and what is
-alike is one group, of which the first line in the corpus stays.
+Lines are compared as sets of character shingles, one from each character on.
+MinHash signatures, grouped into bands, bring lines together that probably
+share most shingles. Each line is then compared exactly with the leaders of its
+bands, and what is alike is one group, of which the first line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -20,11 +18,13 @@ from txlens.llm.staging import stage
 
 SHINGLE_CHARACTERS = 12
 BANDS, BAND_ROWS = 8, 2
-# Chinese and Japanese, Korean, Thai and Lao, Burmese, Khmer.
-UNSPACED = r"\u2E80-\u9FFF\uAC00-\uD7AF\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
-ANCHORED = rf"(?=(.{{1,{SHINGLE_CHARACTERS}}}))(?:[{UNSPACED}]|[^\s{UNSPACED}]{{1,{SHINGLE_CHARACTERS}}})\s*"
-
-SPACED = rf"(?=(.{{1,{SHINGLE_CHARACTERS}}}))\S{{1,{SHINGLE_CHARACTERS}}}\s*"
+ROUNDING = 1e-6
+# Lines are cut into pieces that overlap by a shingle, as finding a character takes time in proportion to its place.
+PIECE_CHARACTERS = 64
+PIECES = (
+    rf"(?s)(?=(.{{{SHINGLE_CHARACTERS},{PIECE_CHARACTERS + SHINGLE_CHARACTERS - 1}}}|\A.{{1,{SHINGLE_CHARACTERS - 1}}}\z))"
+    rf".{{1,{PIECE_CHARACTERS}}}"
+)
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     """
     places = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines("text"))
     keyed = places.where(F.trim("line") != "").withColumn("key", F.xxhash64("line"))
-    links = connected_components(alike(keyed.select("key", "line"), min_similarity))
+    links = groups_of_alike(keyed.select("key", "line"), min_similarity)
     spots = keyed.select("key", F.struct("doc_id", "text_hash", "number").alias("spot")).distinct()
     grouped = stage(
         spots.join(links, F.col("key") == F.col("node"), "left").select(
@@ -50,7 +50,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
         ),
         "line-places",
     )
-    first = grouped.groupBy("group").agg(F.min("spot").alias("first"), F.count("*").alias("members"))
+    first = grouped.groupBy("group").agg(F.min("spot").alias("first"))
     repeated = (
         grouped.join(first.where("members > 1"), "group")
         .where("spot != first")
@@ -70,15 +70,38 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     ).select(*(text if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns))
 
 
-def alike(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Links between the keys of lines that are alike, from (key, line) rows."""
+def groups_of_alike(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """(node, component) for the key of each line that is alike to another, from (key, line) rows."""
+    banded = _bands(lines)
+    # Each band draws its own leaders, so lines that one band's leaders do not link meet others in the next.
+    draw = F.xxhash64("band", "key")
+    leaders = (
+        banded.groupBy("band")
+        .agg(F.min_by("key", draw).alias("low"), F.max_by("key", draw).alias("high"))
+        .where("low != high")
+    )
+    led = stage(banded.join(leaders, "band"), "led-lines")
+    candidates = stage(
+        lines.join(led.select("key").distinct(), "key", "left_semi")
+        .groupBy("key")
+        .agg(F.first("line").alias("line"))
+        .withColumn("size", F.size(F.array_distinct(_hashes("line")))),
+        "candidate-lines",
+    )
+    pairs = led.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
+    return connected_components(_verified(pairs, candidates, min_similarity))
+
+
+def _bands(lines: DataFrame) -> DataFrame:
+    """(key, band): lines that share a band probably share most shingles."""
     chosen = random.Random(7)
     masks = [chosen.getrandbits(32) - 2**31 for _ in range(BANDS * BAND_ROWS)]
-    hashes = lines.select("key", F.explode(_shingles("line")).alias("shingle")).select(
-        "key", F.hash("shingle").alias("hash")
-    )
-    signatures = hashes.groupBy("key").agg(
-        *(F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"least_{i}") for i, mask in enumerate(masks))
+    pieces = lines.select("key", F.explode(F.regexp_extract_all("line", F.lit(PIECES), 1)).alias("piece"))
+    starts = pieces.select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
+    signatures = (
+        starts.select("key", _hash(F.col("piece"), F.col("start")).alias("hash"))
+        .groupBy("key")
+        .agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"least_{i}") for i, mask in enumerate(masks)))
     )
     bands = F.array(
         *(
@@ -86,44 +109,46 @@ def alike(lines: DataFrame, min_similarity: float) -> DataFrame:
             for band in range(BANDS)
         )
     )
-    banded = stage(signatures.select("key", bands.alias("bands")), "signatures").select(
+    return stage(signatures.select("key", bands.alias("bands")), "signatures").select(
         "key", F.explode("bands").alias("band")
     )
-    # Two leaders for each band; comparing all pairs would grow with the square of a group.
-    # Each band draws its own, so lines that one band's leaders do not link meet others in the next.
-    draw = F.xxhash64("band", "key")
-    leaders = (
-        banded.groupBy("band")
-        .agg(F.min_by("key", draw).alias("low"), F.max_by("key", draw).alias("high"))
-        .where("low != high")
-    )
-    pairs = stage(
-        banded.join(leaders, "band")
-        .select("key", F.explode(F.array("low", "high")).alias("leader"))
-        .where("key != leader")
-        .distinct(),
-        "line-pairs",
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The (key, other) pairs whose shingle sets are alike, from (key, line, size) rows."""
+    different = pairs.select(F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")).distinct()
+    others = lines.select(
+        F.col("key").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size")
     )
-    wanted = pairs.select("key").union(pairs.select("leader")).distinct()
-    sets = stage(
-        lines.join(wanted, "key", "left_semi")
-        .groupBy("key")
-        .agg(F.first("line").alias("line"))
-        .select("key", F.array_distinct(_shingles("line")).alias("shingles")),
-        "line-shingles",
+    least = _least_shared(F.col("size") + F.col("other_size"), min_similarity)
+    return (
+        stage(different, "line-pairs")
+        .join(lines, "key")
+        .join(others, "other")
+        .where(F.least("size", "other_size") >= least)
+        .where(F.size(F.array_intersect(_hashes("line"), _hashes("other_line"))) >= least)
+        .select("key", "other")
     )
-    leading = sets.select(F.col("key").alias("leader"), F.col("shingles").alias("led"))
-    shared = F.size(F.array_intersect("shingles", "led"))
-    all_ = F.size("shingles") + F.size("led") - shared
-    return pairs.join(sets, "key").join(leading, "leader").where(shared >= min_similarity * all_).select("key", "leader")
+
+
+def _least_shared(sizes: Column, min_similarity: float) -> Column:
+    """How many shingles two sets of ``sizes`` in all must share."""
+    return sizes * (min_similarity / (1 + min_similarity)) - ROUNDING
 
 
 def _lines(column: str) -> Column:
     return F.posexplode(F.split(column, "\n")).alias("number", "line")
 
 
-def _shingles(column: str) -> Column:
-    """All shingles of a line, by the short pattern where the long one finds the same."""
-    return F.when(F.col(column).rlike(r"[\u0E00-\uFFFF]"), F.regexp_extract_all(column, F.lit(ANCHORED), 1)).otherwise(
-        F.regexp_extract_all(column, F.lit(SPACED), 1)
-    )
+def _starts(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE_CHARACTERS - 1), F.lit(1)))
+
+
+def _hash(piece: Column, start: Column) -> Column:
+    return F.hash(F.substring(piece, start, F.lit(SHINGLE_CHARACTERS)))
+
+
+def _hashes(column: str) -> Column:
+    """Hashes of all shingles of a line; a line shorter than a shingle is one."""
+    pieces = F.regexp_extract_all(column, F.lit(PIECES), 1)
+    return F.flatten(F.transform(pieces, lambda piece: F.transform(_starts(piece), lambda start: _hash(piece, start))))
