@@ -117,6 +117,15 @@ def test_lines_are_compared_from_every_character_on(spark):
     check_groups_of_lines(spark, texts + odd + ["a\rb" * 40, "a\rb" * 40 + "!", "\u65e5\u672c\U0001f600" * 50, "short?"])
 
 
+def test_alike_lines_are_found_in_a_family_with_one_frame(spark):
+    draw = random.Random(4)
+    frame = "thank you for the order that you placed in our shop today, it will be sent to the address of "
+    names = ["".join(draw.choice("abcdefghijklmnop") for _ in range(18)) for _ in range(300)]
+    texts = [f"{frame}{name}{end}" for name in names for end in (".", "!")]
+    assert len(alike_by_brute_force(texts)) == 300
+    check_groups_of_lines(spark, texts)
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centers = draw.normal(size=(6, 12))

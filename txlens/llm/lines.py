@@ -2,8 +2,11 @@
 
 Lines are compared as sets of character shingles, one from each character on.
 MinHash signatures, grouped into bands, bring lines together that probably
-share most shingles. Each line is then compared exactly with the leaders of its
-bands, and what is alike is one group, of which the first line in the corpus stays.
+share most shingles. Each line is first compared with two leaders of its bands,
+which joins large groups of near copies in linear time. What then shares a band
+and is still apart is compared pair by pair; only pairs that have one of their
+rarest shingles in common can be alike, so the others are never formed. Of each
+group of alike lines the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
         ),
         "line-places",
     )
-    first = grouped.groupBy("group").agg(F.min("spot").alias("first"))
+    first = grouped.groupBy("group").agg(F.min("spot").alias("first"), F.count("*").alias("members"))
     repeated = (
         grouped.join(first.where("members > 1"), "group")
         .where("spot != first")
@@ -77,7 +80,7 @@ def groups_of_alike(lines: DataFrame, min_similarity: float) -> DataFrame:
     draw = F.xxhash64("band", "key")
     leaders = (
         banded.groupBy("band")
-        .agg(F.min_by("key", draw).alias("low"), F.max_by("key", draw).alias("high"))
+        .agg(F.min_by("key", draw).alias("low"), F.max_by("key", draw).alias("high"), F.count("*").alias("members"))
         .where("low != high")
     )
     led = stage(banded.join(leaders, "band"), "led-lines")
@@ -89,7 +92,12 @@ def groups_of_alike(lines: DataFrame, min_similarity: float) -> DataFrame:
         "candidate-lines",
     )
     pairs = led.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
-    return connected_components(_verified(pairs, candidates, min_similarity))
+    groups = connected_components(_verified(pairs, candidates, min_similarity))
+    apart = stage(_still_apart(led, groups), "lines-apart")
+    if apart.isEmpty():
+        return groups
+    more = _verified(_possible_pairs(candidates.join(apart, "key"), min_similarity), candidates, min_similarity)
+    return connected_components(groups.union(more))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
@@ -114,6 +122,43 @@ def _bands(lines: DataFrame) -> DataFrame:
     )
 
 
+def _still_apart(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, group) of lines that share a band with a line of another group they were not compared with."""
+    # In a band of three, each line has met both others.
+    members = (
+        led.where("members > 3 AND key != low AND key != high")
+        .join(groups, F.col("key") == F.col("node"), "left")
+        .select("band", "key", F.coalesce("component", "key").alias("group"))
+    )
+    mixed = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    return members.join(mixed, "band", "left_semi").select("key", "group").distinct()
+
+
+def _possible_pairs(apart: DataFrame, min_similarity: float) -> DataFrame:
+    """(key, other): all pairs of different groups that can reach ``min_similarity``.
+
+    With the shingles of each line ordered from rare to common, the first one
+    that two lines share bounds how many they share in all.
+    """
+    shingles = apart.select("key", "group", "size", F.explode(F.array_distinct(_hashes("line"))).alias("hash"))
+    uses = shingles.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Shingles of one line only come first in its order, but lead to no other line.
+    rare = stage(
+        shingles.join(uses, "hash")
+        .groupBy("key", "group", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("uses", "hash"))).alias("shared"))
+        .select("key", "group", "size", F.size("shared").alias("n"), F.posexplode("shared").alias("at", "shingle"))
+        .select("key", "group", "size", F.col("shingle.hash").alias("hash"), (F.col("n") - F.col("at")).alias("left"))
+        .where(F.col("left") >= F.col("size") * min_similarity - ROUNDING),
+        "rare-shingles",
+    )
+    a, b = rare.alias("a"), rare.alias("b")
+    enough = F.least("a.left", "b.left") >= _least_shared(F.col("a.size") + F.col("b.size"), min_similarity)
+    return a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") < F.col("b.group")) & enough).select(
+        "a.key", F.col("b.key").alias("other")
+    )
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The (key, other) pairs whose shingle sets are alike, from (key, line, size) rows."""
     different = pairs.select(F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")).distinct()
