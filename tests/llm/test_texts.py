@@ -54,6 +54,20 @@ def test_benchmark_words_are_hit(spark):
     }
 
 
+def test_benchmark_words_are_hit_in_repeated_rows_and_without_an_id(spark):
+    item = "one two three four five six seven eight nine ten"
+    rows = [(1, f"x {item}"), (1, f"x {item}"), (1, "other words"), (None, item), (None, "clean")]
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontaminate.contamination(spark.createDataFrame(rows, SCHEMA), items).collect()
+    assert sorted((row.doc_id or 0, row.n_words, row.n_hit) for row in found) == [
+        (0, 1, 0),
+        (0, 10, 10),
+        (1, 2, 0),
+        (1, 11, 10),
+        (1, 11, 10),
+    ]
+
+
 def test_base_scores_are_exact_and_the_model_learns(docs):
     found = {row.doc_id: row for row in language_model.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()}
     tokens = {row.doc_id: (row.text or "").encode().lower().split() + [b" "] for row in docs.collect()}
