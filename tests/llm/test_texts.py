@@ -110,6 +110,23 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert (texts[3], texts[4]) == (None, "nothing 12 to hide")
 
 
+def test_whole_names_are_replaced_wherever_they_stand(spark):
+    # Invented persons.
+    rows = [
+        (1, "Mr. John Smith met Mrs. O'Brien-Jones. Smith's car is old, and John knows it."),
+        (2, "Mr. McDonald The end of the day. The sun set on McDonald."),
+        (3, "Smith and John are no names without a title"),
+    ]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key")
+    texts = {row.doc_id: row.text for row in found.collect()}
+    assert not any(real in texts[1] + texts[2] for real in ("John", "Smith", "Brien", "Jones", "Mc", "Donald"))
+    words = texts[1].split()
+    assert words[6] == f"{words[2]}'s" and words[11] == words[1] != words[2]
+    donald = texts[2].split()[1]
+    assert texts[2] == f"Mr. {donald} The end of the day. The sun set on {donald}."
+    assert texts[3] == rows[2][1]
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     # Invented calls; some are faulty on purpose.
     turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")

@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 E-mail addresses, phone and card numbers, IP addresses, access keys, passwords
-and names after a title are found by pattern. Every different entity gets one
+and names after a title are found by pattern. Each word of such a name is replaced
+wherever it stands in the document, with or without the title. Every different entity gets one
 surrogate, drawn from a keyed hash: the same entity reads the same in all
 documents, different entities stay different, and without the key no surrogate
 can be traced back. Letters stay letters of their script and case, digits stay
@@ -36,9 +37,12 @@ PATTERNS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "key": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[a-f]*\d)[0-9a-f]{32,64})(?!\w)",
     "password": r"(?<=password[=:])[^\s\"']+",
-    "name": rf"(?<=(?<!\w)(?:{MALE_TITLES}|{FEMALE_TITLES})\.? )\p{{Lu}}\p{{Ll}}+",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+# One word of a name, such as McDonald, O'Brien or Smith-Jones, without a possessive s.
+NAME = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?!s(?!\p{L}))(?=\p{L}))+"
+# What may stand between the words of a name: initials and small words.
+LINKS = r"(?:(?:\p{Lu}\.|van|von|der|den|de|la|le|du|di|da|del) ?)*"
 TITLE = rf"(?<!\w)({MALE_TITLES}|{FEMALE_TITLES})\.? $"
 
 
@@ -52,15 +56,19 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     names = [name for name in docs.columns if name != "n_replaced"]
     numbered = docs.select(F.struct(*(F.col(f"`{name}`") for name in names)).alias("doc"))
-    found = F.when(_may_hold_entities(F.col("doc.text")), F.regexp_extract_all("doc.text", F.lit(ANY), 0))
+    numbered = numbered.select("doc", _names(MALE_TITLES).alias("male"), _names(FEMALE_TITLES).alias("female"))
+    numbered = numbered.withColumn("pattern", _pattern())
+    found = F.when(_may_hold_entities(F.col("doc.text")), F.regexp_extract_all("doc.text", F.col("pattern"), 0))
     marked = numbered.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     touched = stage(
         marked.where(F.size("found") > 0)
-        .withColumn("between", F.split("doc.text", ANY, -1))
+        .withColumn("between", F.split("doc.text", F.col("pattern"), -1))
         .withColumn("row", F.monotonically_increasing_id()),
         "texts-with-entities",
     )
-    places = touched.select("row", "between", F.posexplode("found").alias("place", "value")).select(
+    places = touched.select(
+        "row", "between", "male", "female", F.posexplode("found").alias("place", "value")
+    ).select(
         "row", "place", "value", _kind(F.get("between", F.col("place"))).alias("kind")
     )
     chosen = surrogates(places.select("kind", "value").distinct(), secret)
@@ -111,6 +119,34 @@ def _may_hold_entities(text: Column) -> Column:
     return sign
 
 
+def _names(titles: str) -> Column:
+    """Words of the names that follow one of ``titles`` in a text.
+
+    Words after the first count only if the text does not also have them in
+    small letters, as then they more likely begin a sentence.
+    """
+    text = F.col("doc.text")
+    runs = F.regexp_extract_all(text, F.lit(rf"(?<!\w)(?:{titles})\.? ({LINKS}{NAME}(?: {LINKS}{NAME}){{0,4}})"), 1)
+    words = F.transform(runs, lambda run: F.regexp_extract_all(run, F.lit(NAME), 0))
+
+    def is_sure(word: Column, at: Column) -> Column:
+        small = F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})"))
+        return (at == 0) | ~F.rlike(text, small)
+
+    sure = F.transform(words, lambda name: F.filter(name, is_sure))
+    signs = F.lit(False)
+    for title in titles.split("|"):
+        signs = signs | text.contains(title)
+    return F.coalesce(F.when(signs, F.array_distinct(F.flatten(sure))), F.array().cast("array<string>"))
+
+
+def _pattern() -> Column:
+    """What to replace in a text: the general patterns and its own names, longer ones first."""
+    names = F.reverse(F.array_sort(F.array_union("male", "female")))
+    own = F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\w])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\w])"))
+    return F.when(F.size(names) > 0, own).otherwise(ANY)
+
+
 def _kind(before: Column) -> Column:
     """What an entity is, from its own form and, for names, the title before it."""
     value = F.col("value")
@@ -118,6 +154,8 @@ def _kind(before: Column) -> Column:
     kind = F.when(title.rlike(f"^({MALE_TITLES})$"), "male").when(title != "", "female")
     for name in ("email", "ip", "phone", "card", "key"):
         kind = kind.when(value.rlike(f"^(?:{PATTERNS[name]})$"), name)
+    # A name without its title, or after another word of the name.
+    kind = kind.when(F.array_contains("male", value), "male").when(F.array_contains("female", value), "female")
     return kind.otherwise("password")
 
 
