@@ -142,7 +142,7 @@ def test_tool_calls_are_linked_and_ordered(spark):
         ],
         "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>",
     )
-    results = spark.createDataFrame([(x, "found") for x in "abcdefgz"], "call_id string, content string")
+    results = spark.createDataFrame([(1, x, "found") for x in "abcdefgz"], "conv_id long, call_id string, content string")
     tools = spark.createDataFrame(
         [("find", {"q": "string", "n": "integer"}, ["q"])],
         "tool string, parameters map<string,string>, required array<string>",
@@ -163,6 +163,29 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert {row.problem for row in rows if row.call_id == "z"} == {"result without call"}
 
 
+def test_conversations_may_number_their_own_calls(spark):
+    # Invented calls.
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    calls = spark.createDataFrame(
+        [(conv, 1, name, "find", "{}", needs) for conv in (1, 2) for name, needs in (("x", []), ("y", ["x"]), (None, []), (None, []))],
+        "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>",
+    )
+    results = spark.createDataFrame(
+        [(conv, name, f"found {conv}") for conv in (1, 2) for name in ("x", "y", None)],
+        "conv_id long, call_id string, content string",
+    )
+    tools = spark.createDataFrame([("find", {}, [])], "tool string, parameters map<string,string>, required array<string>")
+    rows = toolcalls.format_messages(turns, calls, results, tools).collect()
+    for conv in (1, 2):
+        own = [row for row in rows if row.conv_id == conv]
+        asked = [(row.call_id or "", row.step, row.problem) for row in own if row.part == "1 call"]
+        nameless = ("", None, "no identifier")
+        assert sorted(asked, key=str) == [nameless, nameless, ("x", 1, None), ("y", 2, None)]
+        answered = {(row.call_id, json.loads(row.message)["content"], row.problem) for row in own if row.part == "2 result"}
+        found = f"found {conv}"
+        assert answered == {("x", found, None), ("y", found, None), (None, found, "result without call")}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,6 +1,7 @@
 """Chat messages with their tool calls linked, ordered, checked and serialised.
 
-Calls meet their results by a hash join on the call's identifier. A call that
+Calls meet their results by a hash join on the conversation and the call's
+identifier, as conversations may number their own calls. A call that
 uses the results of others comes after them: calls get a step number by a
 topological sort that settles all calls of one step at a time, in as many
 rounds as the longest chain of calls has links. Arguments are checked against
@@ -31,7 +32,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
 
     ``turns`` has conv_id, turn, role and text; ``calls`` has conv_id, turn,
     call_id, tool, arguments (JSON text) and needs (call_ids whose results it
-    uses); ``results`` has call_id and content; ``tools`` has tool, parameters
+    uses); ``results`` has conv_id, call_id and content; ``tools`` has tool, parameters
     (map of name to a JSON type) and required (names). Other columns are not
     read. Ordered by (conv_id, turn, step, part, call_id), the rows read as the
     conversation went: the turn itself, then its calls step by step, each
@@ -39,23 +40,33 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
 
     ``problem`` is NULL for a sound message, else the first that applies:
     'unknown tool', 'arguments are not a JSON object', 'missing argument',
-    'unexpected argument', 'argument of wrong type', 'circular or missing
-    need', 'no result', 'result without call'. Calls with a problem keep their
+    'unexpected argument', 'argument of wrong type', 'no identifier', 'circular
+    or missing need', 'no result', 'result without call'. Calls with a problem keep their
     place, those without a step come last. NULL text is an empty string. Of
-    rows that repeat a call_id the smallest counts.
+    rows that repeat a call_id in one conversation the smallest counts; rows
+    without a call_id all stay.
     """
-    calls = calls.select("call_id", "conv_id", "turn", "tool", "arguments", "needs").where("call_id IS NOT NULL")
-    calls = _one_each(calls, "call_id")
-    results = _one_each(results.select("call_id", "content").where("call_id IS NOT NULL"), "call_id")
+    calls = calls.select(_key("call").alias("key"), "conv_id", "turn", "call_id", "tool", "arguments", "needs")
+    calls = _one_each(calls, "key")
+    results = results.select(
+        _key("result").alias("key"), F.col("conv_id").alias("result_conv"), F.col("call_id").alias("result_id"), "content"
+    )
+    results = _one_each(results, "key")
     tools = _one_each(tools.select("tool", "parameters", "required"), "tool")
     checked = (
         calls.join(tools.withColumn("is_known", F.lit(True)), "tool", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("invalid", _invalid())
-        .select("conv_id", "turn", "call_id", "tool", F.to_json("parsed").alias("arguments"), "invalid")
+        .select("key", "conv_id", "turn", "call_id", "tool", F.to_json("parsed").alias("arguments"), "invalid")
+    )
+    needed = F.transform("needs", lambda need: F.when(need.isNotNull(), _named(need)))
+    order = steps(calls.where("call_id IS NOT NULL").select(F.col("key").alias("call_id"), needed.alias("needs")))
+    placed = checked.join(order.withColumnRenamed("call_id", "key"), "key", "left")
+    linked = (
+        placed.join(results.withColumn("has_result", F.lit(True)), "key", "full")
+        .withColumn("conv_id", F.coalesce("conv_id", "result_conv"))
+        .withColumn("call_id", F.coalesce("call_id", "result_id"))
     )
-    placed = checked.join(steps(calls), "call_id", "left")
-    linked = placed.join(results.withColumn("has_result", F.lit(True)), "call_id", "full")
     place = ["conv_id", "turn", "step"]
     said = turns.select(
         "conv_id",
@@ -69,6 +80,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     problem = (
         F.when(F.col("tool").isNull() & F.col("invalid").isNull(), "result without call")
         .when(F.col("invalid").isNotNull(), F.col("invalid"))
+        .when(F.col("call_id").isNull(), "no identifier")
         .when(F.col("step").isNull(), "circular or missing need")
         .when(F.col("has_result").isNull(), "no result")
     )
@@ -123,6 +135,16 @@ def steps(calls: DataFrame) -> DataFrame:
     return settled
 
 
+def _key(kind: str) -> Column:
+    """What a call and its result have in common; without a call_id, a key of the row's own."""
+    own = F.concat(F.lit(f"{kind} "), F.monotonically_increasing_id().cast("string"))
+    return F.when(F.col("call_id").isNotNull(), _named(F.col("call_id"))).otherwise(own)
+
+
+def _named(call_id: Column) -> Column:
+    return F.to_json(F.struct("conv_id", call_id.cast("string").alias("call_id")))
+
+
 def _one_each(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, the smallest where there are several."""
     others = [name for name in rows.columns if name != key]
