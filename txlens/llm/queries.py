@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import decontaminate, embeddings, language_model, lines, pieces, quality, repeats, simhash, surrogates
+from txlens.llm import (
+    decontaminate,
+    embeddings,
+    language_model,
+    lines,
+    pieces,
+    quality,
+    ranked_search,
+    repeats,
+    simhash,
+    surrogates,
+    whitening,
+)
+from txlens.llm import token_counts as prefix_tokens
 from txlens.llm.staging import stage
 
 
@@ -90,7 +103,32 @@ def model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def token_counts(spark: SparkSession, folder: str, max_tokens: int = 2048) -> DataFrame:
+    """Number of tokens of each document, and whether it is too long for a context of ``max_tokens``."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = prefix_tokens.prefix_counts(sized, prefix_tokens.load_word_pieces(word_model_file()), keep=["n_bytes"])
+    counted = counted.select("doc_id", "n_bytes", prefix_tokens.total_tokens().alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
+def word_model_file() -> str:
+    """The model with marked word ends in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents have."""
     removed = repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of each embedding."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=16)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return ranked_search.search(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), best=10)
