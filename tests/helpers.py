@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("purchases", "partner_purchases", "purchase_drops", "purchase_csv_lines")
+TABLES = ("purchases", "partner_purchases", "purchase_drops", "purchase_csv_lines", "events")
 
 
 def duckdb_rows(tables_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:

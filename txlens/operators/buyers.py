@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txlens.contract import AMOUNT, EVENT_TIME, STATUS, SUCCESS_STATUS
 from txlens.functions.ratios import half_up_ratio
 from txlens.functions.rules import is_failed
+from txlens.session import shared_folder
 
 DAY_SECONDS = 86_400
 
@@ -125,3 +126,81 @@ def bought_together(valid: DataFrame, min_baskets: int = 2) -> DataFrame:
     return pairs.crossJoin(all_baskets).select(
         "product_a", "product_b", "baskets", (F.col("baskets").cast("double") * F.col("all_baskets") / by_chance).alias("lift")
     )
+
+
+def segments(valid: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of each buyer, each with a score from 1 to 5.
+
+    Counts successful purchases, exact repeats once. A score is five times the
+    share of buyers who do at most as well, rounded up.
+    """
+    bought = valid.where((F.col(STATUS) == SUCCESS_STATUS) & F.col("user_id").isNotNull() & F.col(EVENT_TIME).isNotNull())
+    shared_folder(valid.sparkSession)  # makes sure a checkpoint folder is set
+    scored = (
+        bought.distinct()
+        .groupBy("user_id")
+        .agg(
+            F.max(EVENT_TIME).alias("last_purchase"),
+            F.count("*").alias("purchases"),
+            F.round(F.sum(AMOUNT), 2).alias("spent"),
+        )
+        .checkpoint()
+    )
+    scores = {"last_purchase": "recency_score", "purchases": "frequency_score", "spent": "spend_score"}
+    for value, score in scores.items():
+        shares = share_at_most(scored, value).select(value, F.ceil(F.col("share") * 5).cast("int").alias(score))
+        scored = scored.join(shares, value)
+    return scored.select("user_id", *scores, *scores.values())
+
+
+def share_at_most(rows: DataFrame, column: str) -> DataFrame:
+    """(column, share) for each different value: the share of rows with at most this value, as a decimal.
+
+    Values are sorted over all tasks. Each part counts its own, and only the
+    sizes of the parts are added up in one place.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
+    # Kept, so that every later step sees the same parts.
+    parts = counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = parts.groupBy("_part").agg(F.sum("_rows").alias("_size"))
+    in_order = Window.orderBy("_part")
+    sizes = sizes.select("_part", (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"))
+    total = rows.count()
+    own = F.sum("_rows").over(Window.partitionBy("_part").orderBy(column))
+    exact = (F.col("_before") + own).cast("decimal(20,0)")
+    return parts.join(F.broadcast(sizes), "_part").select(column, (exact / F.lit(max(total, 1)).cast("decimal(17,0)")).alias("share"))
+
+
+def impossible_travel(valid: DataFrame, within_minutes: int = 60) -> DataFrame:
+    """Rows of buyers who were in another city at most ``within_minutes`` before or after, with ``other_cities``.
+
+    Each buyer's first and last time per city and stretch of that length tell
+    all that rows nearby need to know, so purchases are never paired up. Rows
+    without a buyer, time or city are left out.
+    """
+    reach = within_minutes * 60_000_000
+    rows = valid.where(F.col("user_id").isNotNull() & F.col(EVENT_TIME).isNotNull() & F.col("city").isNotNull())
+    timed = rows.withColumn("_at", F.unix_micros(EVENT_TIME)).withColumn("_stretch", F.floor(F.col("_at") / reach))
+    seen = timed.groupBy("user_id", "_stretch", "city").agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
+    # What happened in a stretch matters in those beside it as well.
+    nearby = (
+        seen.select("user_id", F.explode(F.array(*(F.col("_stretch") + by for by in (-1, 0, 1)))).alias("_stretch"), "city", "first", "last")
+        .groupBy("user_id", "_stretch", "city")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("times"))
+        .groupBy("user_id", "_stretch")
+        .agg(F.collect_list(F.struct("city", "times")).alias("_cities"))
+        .where(F.size("_cities") > 1)
+    )
+
+    def near(city: Column) -> Column:
+        return (city["city"] != F.col("city")) & F.exists(
+            city["times"], lambda time: (time["first"] <= F.col("_at") + reach) & (time["last"] >= F.col("_at") - reach)
+        )
+
+    others = F.size(F.filter("_cities", near)).cast("bigint")
+    return (
+        timed.join(nearby, ["user_id", "_stretch"])
+        .withColumn("other_cities", others)
+        .where("other_cities > 0")
+        .select(*valid.columns, "other_cities")
+    )

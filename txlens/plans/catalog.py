@@ -12,16 +12,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.contract import CONTRACT_TYPE_NAMES
+from txlens.contract import AMOUNT, CONTRACT_TYPE_NAMES, STATUS
 from txlens.functions.rules import is_valid
-from txlens.operators import buyers, labels, measures, outliers, quality, timeline, verification
+from txlens.operators import (
+    baskets,
+    buyers,
+    labels,
+    matching,
+    measures,
+    outages,
+    outliers,
+    quality,
+    rollups,
+    timeline,
+    verification,
+    visits,
+)
 from txlens.plans import jobs
 from txlens.session import new_run_folder
+from txlens.sources import compaction
 from txlens.sources.conform import conform_to_contract
 from txlens.sources.readers import read_parquet_transactions, rebalance
+from txlens.streaming.drops import DROP_KEYS, DROP_SCHEMA
 
 PURCHASES = "purchases"
 PARTNER = "partner_purchases"
+DROPS = "purchase_drops"
+EVENTS = "events"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -119,17 +136,22 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.read.parquet(table_path(tables_dir, PURCHASES))
     # A column that the export lacks counts as NULL, and the report says that it is absent.
     absent = {c: F.lit(None).cast(kind) for c, kind in CONTRACT_TYPE_NAMES.items() if c not in stored.columns}
-    valid = is_valid()
+    # Values of a wrong type count as what they can be read as, through text if need be.
+    typed = {
+        f"{c}_read": F.col(c).cast("string").try_cast(CONTRACT_TYPE_NAMES[c]) for c in (STATUS, AMOUNT)
+    }
+    valid = is_valid(*typed)
     observation = Observation("accounting")
     observed = (
         stored.withColumns(absent)
+        .withColumns(typed)
         .observe(
             observation,
             F.count(F.lit(1)).alias("ingested"),
             F.count_if(valid).alias("valid"),
             F.count_if(~valid).alias("rejected"),
         )
-        .drop(*absent)
+        .drop(*absent, *typed)
     )
     rows = quality.quality_report(observed).collect()
     counts = observation.get
@@ -283,6 +305,12 @@ def outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.spike_windows(bucket_spikes(spark, tables_dir), "region", 60)
 
 
+def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and failures during each regional outage, and the partner's failures at the same time."""
+    partner = quality.valid_rows(spark.read.parquet(table_path(tables_dir, PARTNER)))
+    return outages.outage_impact(outage_windows(spark, tables_dir), valid_purchases(spark, tables_dir), partner)
+
+
 # ------------------------------------------------------- verification ----
 
 
@@ -366,9 +394,66 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyers.bought_together(valid_purchases(spark, tables_dir), min_baskets=2)
 
 
+def buyer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How recently, how often and for how much each buyer bought, with scores from 1 to 5."""
+    return buyers.segments(valid_purchases(spark, tables_dir))
+
+
+def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases of buyers who were in another city within an hour."""
+    return buyers.impossible_travel(valid_purchases(spark, tables_dir), within_minutes=60)
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more products that at least ten buyers, and 0.1% of all, own."""
+    return baskets.frequent_sets(valid_purchases(spark, tables_dir), min_buyers=10, min_share=0.001)
+
+
+def central_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each product is among those bought together."""
+    return baskets.centrality(products_bought_together(spark, tables_dir))
+
+
+def buyer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of site users, which end after 30 idle minutes."""
+    return visits.sessions(spark.read.parquet(table_path(tables_dir, EVENTS)), idle_minutes=30)
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each site user got from a view over a click to a purchase within a day."""
+    return visits.funnel(spark.read.parquet(table_path(tables_dir, EVENTS)), within_hours=24)
+
+
 # ---------------------------------------------------------------- jobs ----
 
 
+def partner_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match the partner's purchases to the export by nearest time; both outcomes are written and read back."""
+    partner = quality.valid_rows(spark.read.parquet(table_path(tables_dir, PARTNER)))
+    columns = ["user_id", "product_id", "transaction_datetime", "purchase_amount", "region", "channel"]
+    found = matching.nearest_matches(partner.select(*columns), valid_purchases(spark, tables_dir), within_hours=24)
+    folder = new_run_folder(spark, "partner-match")
+    sides = found.withColumn("matched", F.when(F.col("matched_datetime").isNull(), "no").otherwise("yes"))
+    jobs.write_dataset(sides, folder, partition_by=["matched"])
+    return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
+
+
+def period_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily summaries of the export, and report days, weeks and months from them."""
+    folder = new_run_folder(spark, "daily-summaries")
+    rollups.store_days(valid_purchases(spark, tables_dir), folder)
+    return rollups.report_periods(spark, folder)
+
+
+def rejected_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows of every drop, first left as a file for each drop, then packed into large files."""
+    drops = spark.read.schema(DROP_SCHEMA).parquet(table_path(tables_dir, DROPS))
+    root = new_run_folder(spark, "rejected-drops")
+    compaction.leave_arrivals(quality.rejected_rows(drops), root, list(DROP_KEYS))
+    compaction.pack(spark, root, DROP_SCHEMA)
+    return compaction.read_packed(spark, root, DROP_SCHEMA)
+
+
 def label_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export with misspelt statuses and regions repaired first."""
     repaired = labels.unify_labels(labels.repair_status(purchases(spark, tables_dir)), "region")

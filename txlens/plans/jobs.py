@@ -30,6 +30,7 @@ from txlens.operators.quality import OUTCOME, mark_outcome, rejected_rows, valid
 from txlens.operators.timeline import bucket_start, failure_timeline, with_previous_count
 from txlens.operators.verification import reconcile_known, sample_summary
 from txlens.session import shared_folder
+from txlens.sources.compaction import repack_folder
 from txlens.sources.readers import read_transactions, stored_schema
 from txlens.sources.writers import write_dataset
 
@@ -93,7 +94,8 @@ def split_and_write(df: DataFrame, root: str | tuple[str, str]) -> SplitResult:
     Rows land in ``root/outcome=curated`` and ``root/outcome=rejected`` with
     the eight contract columns. The NULL profile and the ingested, valid and
     rejected counts are observed during the same scan. A pair of paths keeps
-    the two sides apart, at the cost of a second scan.
+    the two sides apart, at the cost of a second scan. Every task leaves a few
+    rejected rows, so their files are packed into larger ones afterwards.
     """
     obs = Observation("raw_profile")
     observed = df.observe(obs, *profile_metrics([c for c in CONTRACT_COLUMNS if c in df.columns]))
@@ -103,7 +105,10 @@ def split_and_write(df: DataFrame, root: str | tuple[str, str]) -> SplitResult:
     else:
         write_dataset(valid_rows(observed).select(*kept), root[0])
         write_dataset(rejected_rows(df).select(*kept), root[1])
+    rejected_folder = f"{root}/{OUTCOME}={REJECTED}" if isinstance(root, str) else root[1]
     got = obs.get
+    if got["rejected"]:
+        repack_folder(df.sparkSession, rejected_folder, CONTRACT_SCHEMA)
     nulls = {k.split(":", 1)[1]: int(v) for k, v in got.items() if k.startswith("null:")}
     accounting = {k: int(got[k]) for k in ("ingested", "valid", "rejected")}
     log.info("ingested=%d valid=%d rejected=%d", accounting["ingested"], accounting["valid"], accounting["rejected"])
