@@ -13,8 +13,8 @@ from txlens.session import shared_folder
 
 DAMPING = 0.85
 # Largest relative change of a centrality in one round at which the rounds end.
-SETTLED = 1e-6
-ROUNDS_PER_CHECKPOINT = 6
+SETTLED = 1e-5
+ROUNDS_PER_CHECKPOINT = 2
 
 
 def frequent_sets(valid: DataFrame, min_buyers: int = 10, min_share: float = 0.001, min_size: int = 3) -> DataFrame:
