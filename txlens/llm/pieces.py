@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 SPACE = "▁"
 # Characters indexed at once, chunks remembered by a task, and the length from
 # which a chunk without spaces is merged on its own.
-INDEXED_CHARACTERS = 1 << 19
-REMEMBERED_CHUNKS = 1 << 20
+INDEXED_CHARACTERS = 1 << 17
+REMEMBERED_CHUNKS = 1 << 18
 LONG_CHUNK = 64
 ABSENT = np.iinfo(np.int32).max
 
