@@ -9,12 +9,14 @@ ask what a part of it costs, without encoding anything again.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -29,10 +31,12 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # What a text is split into before it is encoded; the first few are English endings.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 ENDINGS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
-# Chunks that a task remembers, and characters counted at once.
-REMEMBERED_CHUNKS = 1 << 19
+# Chunks that a Python worker remembers, and characters counted at once.
+REMEMBERED_CHUNKS = 1 << 20
 COUNTED_CHARACTERS = 1 << 23
 NEVER = 1 << 60
+# Counters by vocabulary. A worker runs many tasks, and each finds most of its words known.
+COUNTERS: dict[str, PrefixCounter] = {}
 
 
 @dataclass(frozen=True)
@@ -49,12 +53,14 @@ class WordPieces:
     halves: list[tuple[int, int]]
     merged: list[int]
     special: list[str]
+    digest: str
 
 
 def load_word_pieces(path: str) -> WordPieces:
     """Read a tokenizer file where the job is started; the vocabulary travels with the tasks."""
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
+    with open(path, "rb") as file:
+        octets = file.read()
+    stored = json.loads(octets)
     if stored["model"]["type"] != "BPE" or stored["model"]["end_of_word_suffix"] != WORD_END:
         raise ValueError("the tokenizer must be a byte-pair model that marks the ends of words")
     numbers = stored["model"]["vocab"]
@@ -69,7 +75,7 @@ def load_word_pieces(path: str) -> WordPieces:
         for end in (text[start:] for start in range(len(text))):
             pieces[end] = numbers.get(end, -1), numbers.get(end + WORD_END, -1)
     special = [token["content"] for token in stored["added_tokens"]]
-    return WordPieces(pieces, merges, halves, merged, special)
+    return WordPieces(pieces, merges, halves, merged, special, hashlib.sha256(octets).hexdigest())
 
 
 def prefix_counts(docs: DataFrame, model: WordPieces, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +89,7 @@ def prefix_counts(docs: DataFrame, model: WordPieces, keep: Sequence[str] = ())
     kept = docs.select("doc_id", *keep).schema
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(model)
+        counter = _workers_counter(model)
         for frame in frames:
             sizes = frame["text"].str.len().fillna(0)
             for _, part in frame.groupby(sizes.cumsum() // COUNTED_CHARACTERS):
@@ -93,6 +99,13 @@ def prefix_counts(docs: DataFrame, model: WordPieces, keep: Sequence[str] = ())
     return read.mapInPandas(run, StructType(kept.fields).add("counts", ArrayType(IntegerType())))
 
 
+def _workers_counter(model: WordPieces) -> PrefixCounter:
+    """The counter that earlier tasks of this Python worker have used."""
+    if model.digest not in COUNTERS:
+        COUNTERS[model.digest] = PrefixCounter(model)
+    return COUNTERS[model.digest]
+
+
 def total_tokens(counts: str = "counts") -> Column:
     """Number of tokens of the whole text."""
     return F.coalesce(F.get(counts, F.size(counts) - 1), F.lit(0)).cast("long")
@@ -122,35 +135,47 @@ class PrefixCounter:
         self.model = model
         self.special = re.compile("|".join(map(re.escape, model.special)) or r"(?!)")
         self.octets = _octet_letters()
-        self.forget()
+        self.steps: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.shared: dict[bytes, bytes] = {}
+        self.apart = _StayApart(model)
 
     def forget(self) -> None:
-        self.steps: dict[str, bytes] = {}
-        self.apart = _StayApart(self.model)
+        """Keep only the chunks that were met since the last time."""
+        self.older, self.steps, self.shared = self.steps, {}, {}
+        self.apart.clear()
 
     def count(self, texts: pd.Series) -> list[np.ndarray]:
         """Token counts of all prefixes of each text."""
-        if len(self.steps) > REMEMBERED_CHUNKS:
+        if len(self.steps) > REMEMBERED_CHUNKS // 2:
             self.forget()
         chunks = [self.chunk.findall(text) if text else [] for text in texts]
+        unknown = set(filterfalse(self.steps.__contains__, set().union(*chunks)))
+        again = set(filter(self.older.__contains__, unknown))
+        self.steps.update((chunk, self.older[chunk]) for chunk in again)
         # In order, so that words with a common beginning follow each other.
         self.word, self.last, self.inner, self.final = "", [], [], []
         self.words: dict[str, list[int]] = {}
-        for fresh in sorted(set().union(*chunks) - self.steps.keys()):
+        for fresh in sorted(unknown - again):
             word = fresh[1:] if fresh[0] == " " else fresh
             plain = word.isascii() and word.isalpha()
             counts = self._solve(word.lower()) if plain else self._chunk_counts(word)
             steps = array("i", map(int.__sub__, counts, [0, *counts])).tobytes()
-            self.steps[fresh] = steps if word is fresh else bytes(4) + steps
+            if word is not fresh:
+                steps = bytes(4) + steps
+            # Many words have equal steps, which are kept once.
+            self.steps[fresh] = self.shared.setdefault(steps, steps)
         steps = (b"".join(map(self.steps.__getitem__, found)) for found in chunks)
         return [np.cumsum(np.frombuffer(found, np.int32), dtype=np.int32) for found in steps]
 
     def _chunk_counts(self, chunk: str) -> list[int]:
         """Counts of a chunk's prefixes. A special token is ordinary text until it is complete."""
+        if not self.special.search(chunk):
+            return self._text_counts(chunk)
         counts, begin = [], 0
         for token in self.special.finditer(chunk):
             before = counts[-1] if counts else 0
-            part = self._text_counts(chunk[begin : token.end()])
+            part = [*self._text_counts(chunk[begin : token.end()])]
             at = token.start() - begin
             part[-1] = (part[at - 1] if at else 0) + 1
             counts += [before + count for count in part]
@@ -177,8 +202,9 @@ class PrefixCounter:
         return np.repeat(counts[sizes - 1], [*map(len, groups)]).tolist()
 
     def _lower_counts(self, text: str) -> list[int]:
-        counts, before = [], 0
-        at = 0
+        if text.isalpha():
+            return self._word_counts(text)
+        counts, before, at = [], 0, 0
         for found in WORD.finditer(text):
             counts += [before] * (found.start() - at)
             at = found.end()
@@ -198,9 +224,9 @@ class PrefixCounter:
             if word.isascii() and word.isprintable():
                 counts = self._solve(word)[:]
             else:
-                ends = np.cumsum([len(letter.encode()) for letter in word]) - 1
                 found = self._solve(word.encode().decode("latin-1").translate(self.octets))
-                counts = [found[end] for end in ends]
+                ends = accumulate(1 if letter < "\x80" else len(letter.encode()) for letter in word)
+                counts = [found[end - 1] for end in ends]
             self.words[word] = counts
         return counts
 
@@ -255,26 +281,25 @@ class _StayApart(dict):
         merged, halves, merges = self.model.merged, self.model.halves, self.model.merges
         left, right = pair
         left_until = right_until = NEVER
-        while (left, right) not in merges or not self._sooner(merges[left, right], left_until, right_until):
+        while True:
+            rank = merges.get((left, right))
+            # Of equal merges the leftmost comes first.
+            if rank is not None and rank < left_until and rank <= right_until:
+                break
             if merged[left] > merged[right]:
                 left_until, left = merged[left], halves[left][1]
             elif merged[right] >= 0:
                 right_until, right = merged[right], halves[right][0]
             else:
-                self[pair] = True
-                return True
-        self[pair] = False
-        return False
-
-    @staticmethod
-    def _sooner(rank: int, left_until: int, right_until: int) -> bool:
-        """Of equal merges the leftmost comes first."""
-        return rank < left_until and rank <= right_until
+                break
+        self[pair] = apart = rank is None or rank >= left_until or rank > right_until
+        return apart
 
 
 def _lowered(text: str) -> str:
-    """Small letters one by one, whatever stands beside them."""
-    return "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+    """Composed characters made small one by one, which matters for the sigma at the end of a word."""
+    text = unicodedata.normalize("NFC", text)
+    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
 
 
 def _octet_letters() -> dict[int, int]:
