@@ -158,3 +158,11 @@ def test_empty_tables_give_empty_results(spark):
     assert embeddings.near_duplicates(
         spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     ).isEmpty()
+
+
+def test_documents_may_have_any_columns(spark):
+    line = "one line that two documents have in common, word for word"
+    rows = [(1, f"{line}\nfirst", 1, 2, 3, 4), (2, f"{line}\nsecond", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone int, from_id int, from_hash int, docs int")
+    kept = sorted(map(tuple, lines.drop_repeated_lines(docs).collect()))
+    assert kept == [rows[0], (2, "second", *rows[1][2:])]

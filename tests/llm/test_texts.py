@@ -193,3 +193,12 @@ def test_empty_tables_give_empty_results(spark):
     assert language_model.score_texts(none, none).isEmpty()
     assert surrogates.replace_personal_data(none, "key").isEmpty()
     assert quality.with_statistics(none).isEmpty()
+
+
+def test_a_name_may_be_very_long(spark):
+    # Made-up names, one of 100,000 letters and one of as many parts.
+    texts = ["Mr. A" + "b" * 100_000 + " left", "Mrs. A" + "-b" * 50_000 + " left", "Mr. O'Brien left"]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(enumerate(texts), SCHEMA), secret="test").collect()
+    assert len(rows) == 3
+    for row in rows:
+        assert row.n_replaced >= 1 and row.text != texts[row.doc_id] and row.text.endswith(" left")

@@ -61,14 +61,15 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
         .agg(F.collect_list("spot.number").alias("gone"))
     )
     left = F.filter(
-        F.split("text", "\n"),
-        lambda line, number: ~F.array_contains("gone", number),
+        F.split("docs.text", "\n"),
+        lambda line, number: ~F.array_contains("repeated.gone", number),
     )
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
-    source = docs.alias("docs")
-    return source.join(
-        repeated,
-        F.col("docs.doc_id").eqNullSafe(F.col("from_id")) & (F.xxhash64("docs.text") == F.col("from_hash")),
+    text = F.when(F.col("repeated.gone").isNull(), F.col("docs.text")).otherwise(F.array_join(left, "\n")).alias("text")
+    # Both sides have names of their own, as the documents may have any columns.
+    return docs.alias("docs").join(
+        repeated.alias("repeated"),
+        F.col("docs.doc_id").eqNullSafe(F.col("repeated.from_id"))
+        & (F.xxhash64("docs.text") == F.col("repeated.from_hash")),
         "left",
     ).select(*(text if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns))
 

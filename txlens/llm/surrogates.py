@@ -40,7 +40,8 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # One word of a name, such as McDonald, O'Brien or Smith-Jones, without a possessive s.
-NAME = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?!s(?!\p{L}))(?=\p{L}))+"
+# Runs of letters are taken whole and parts are limited, as every repeat of a group needs room on the stack.
+NAME = r"\p{Lu}(?:[\p{L}\p{M}]++|['’-](?!s(?!\p{L}))(?=\p{L})){1,32}"
 # What may stand between the words of a name: initials and small words.
 LINKS = r"(?:(?:\p{Lu}\.|van|von|der|den|de|la|le|du|di|da|del) ?)*"
 TITLE = rf"(?<!\w)({MALE_TITLES}|{FEMALE_TITLES})\.? $"
