@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.contract import STATUS, VALID_STATUSES
+from txlens.session import new_run_folder
+from txlens.sources.writers import write_dataset
 
 
 def folded(column: str) -> Column:
@@ -35,6 +37,9 @@ def unify_labels(df: DataFrame, column: str = "region") -> DataFrame:
     chosen = spellings.groupBy(folded("_spelling").alias("_folded")).agg(
         F.min(F.struct(-F.col("_rows"), F.col("_spelling"))).getField("_spelling").alias("_chosen")
     )
+    # Written first: Spark then knows how few rows these are, and joins them without moving the others.
+    path = write_dataset(chosen, new_run_folder(df.sparkSession, "label-spellings"))
+    chosen = df.sparkSession.read.schema(chosen.schema).parquet(path)
     return df.join(chosen, folded(column) == F.col("_folded"), "left").select(
         *(F.col("_chosen").alias(name) if name == column else F.col(name) for name in df.columns)
     )

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.contract import AMOUNT, CONTRACT_TYPE_NAMES, STATUS
+from txlens.contract import AMOUNT, CONTRACT_TYPE_NAMES, EVENT_TIME, STATUS
 from txlens.functions.rules import is_valid
 from txlens.operators import (
     baskets,
@@ -23,6 +23,7 @@ from txlens.operators import (
     outages,
     outliers,
     quality,
+    risk,
     rollups,
     timeline,
     verification,
@@ -438,6 +439,19 @@ def partner_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
 
 
+def payment_failure_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn payment failures from all but the last 30 days, and score the payments of those days."""
+    valid = valid_purchases(spark, tables_dir).where(F.col(EVENT_TIME).isNotNull())
+    newest = valid.agg(F.unix_micros(F.max(EVENT_TIME))).first()[0]
+    is_past = F.unix_micros(EVENT_TIME) <= F.lit((newest or 0) - 30 * risk.DAY_MICROS)
+    folder = new_run_folder(spark, "failure-risk")
+    if not risk.train(valid.where(is_past), folder):
+        return valid.limit(0).withColumn("failure_probability", F.lit(0.0))
+    scored = risk.score(valid.where(~is_past), folder)
+    jobs.log.info("log loss %s, of a constant %s", *risk.log_losses(scored, risk.stored_share(spark, folder)))
+    return scored
+
+
 def period_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store daily summaries of the export, and report days, weeks and months from them."""
     folder = new_run_folder(spark, "daily-summaries")
