@@ -42,9 +42,10 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     'unknown tool', 'arguments are not a JSON object', 'missing argument',
     'unexpected argument', 'argument of wrong type', 'no identifier', 'circular
     or missing need', 'no result', 'result without call'. Calls with a problem keep their
-    place, those without a step come last. NULL text is an empty string. Of
+    place, those without a step come last. Arguments that are not valid JSON
+    stand in the message as a string, word for word. NULL text is an empty string. Of
     rows that repeat a call_id in one conversation the smallest counts; rows
-    without a call_id all stay.
+    without a call_id all stay. Each of the tables may be empty.
     """
     calls = calls.select(_key("call").alias("key"), "conv_id", "turn", "call_id", "tool", "arguments", "needs")
     calls = _one_each(calls, "key")
@@ -57,6 +58,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
         calls.join(tools.withColumn("is_known", F.lit(True)), "tool", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("invalid", _invalid())
+        .withColumn("parsed", F.coalesce("parsed", F.col("arguments").cast("variant")))
         .select("key", "conv_id", "turn", "call_id", "tool", F.to_json("parsed").alias("arguments"), "invalid")
     )
     needed = F.transform("needs", lambda need: F.when(need.isNotNull(), _named(need)))
