@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -135,7 +136,7 @@ def test_tool_calls_are_linked_and_ordered(spark):
             (1, 1, "b", "find", '{"q": "x", "n": 2}', ["a"]),
             (1, 1, "a", "find", '{ "n":1,"q":"é"}', None),
             (1, 1, "c", "find", '{"n": "two", "q": "x"}', []),
-            (1, 1, "d", "find", "{", []),
+            (1, 1, "d", "find", '{"q": "cut \\off', []),
             (1, 1, "e", "lost", "{}", []),
             (1, 1, "f", "find", '{"q": ""}', ["g"]),
             (1, 1, "g", "find", '{"q": ""}', ["f"]),
@@ -152,6 +153,7 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert [asked[x].step for x in "abf"] == [1, 2, None]
     assert json.loads(asked["a"].message)["arguments"] == {"n": 1, "q": "é"}
     assert '{"arguments":{"n":1,"q":"é"},"id":"a"' in asked["a"].message
+    assert json.loads(asked["d"].message)["arguments"] == '{"q": "cut \\off'
     assert {x: asked[x].problem for x in "abcdef"} == {
         "a": None,
         "b": None,
@@ -161,6 +163,10 @@ def test_tool_calls_are_linked_and_ordered(spark):
         "f": "circular or missing need",
     }
     assert {row.problem for row in rows if row.call_id == "z"} == {"result without call"}
+    untold = toolcalls.format_messages(turns, calls, results, tools.limit(0)).where("part = '1 call'").collect()
+    assert {row.problem for row in untold} == {"unknown tool"}
+    quiet = toolcalls.format_messages(turns, calls.limit(0), results, tools).collect()
+    assert sorted(row.part for row in quiet) == ["0 turn"] * 2 + ["2 result"] * 8
 
 
 def test_conversations_may_number_their_own_calls(spark):
@@ -202,3 +208,28 @@ def test_a_name_may_be_very_long(spark):
     assert len(rows) == 3
     for row in rows:
         assert row.n_replaced >= 1 and row.text != texts[row.doc_id] and row.text.endswith(" left")
+
+
+def test_further_kinds_of_personal_data_keep_their_form(spark):
+    # Invented persons, addresses and numbers.
+    rows = [
+        (1, "Dr. Anna Weber called. My name is John Smith."),
+        (2, "number 123-45-6789, account DE89 3704 0044 0532 0130 00, call +49 170 1234567 now"),
+        (3, "from 2001:db8:85a3::8a2e:370:7334 at 12:30:45, std::a1"),
+        (4, "Herr Dr. Müller kam. Müllers Auto steht in Elm Dr. The end, the car."),
+        (5, "Mr. " + "A." * 50_000),
+    ]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key")
+    texts = {row.doc_id: row.text for row in found.collect()}
+    assert re.fullmatch(r"Dr\. \w+ \w+ called\. My name is \w+ \w+\.", texts[1])
+    assert not re.search("Anna|Weber|John|Smith", texts[1])
+    form = r"number (\d{3}-\d\d-\d{4}), account (DE\d\d(?: \d{4}){4} \d\d), call (\+49 \d{3} \d{7}) now"
+    new = re.fullmatch(form, texts[2]).groups()
+    assert not set(new) & set(re.fullmatch(form, rows[1][1]).groups())
+    account = new[1].replace(" ", "")
+    assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+    assert re.fullmatch(r"from [0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4} at 12:30:45, std::a1", texts[3])
+    assert "2001:db8" not in texts[3]
+    name = re.fullmatch(r"Herr Dr\. (\w+) kam\. (\w+)s Auto steht in Elm Dr\. The end, the car\.", texts[4])
+    assert name[1] == name[2] != "Müller"
+    assert texts[5] == rows[4][1]
