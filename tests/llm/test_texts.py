@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -55,6 +56,47 @@ def test_benchmark_words_are_hit(spark):
     }
 
 
+def test_benchmark_hits_equal_brute_force(spark):
+    draw = random.Random(3)
+    items = [(i, " ".join(draw.choices("abcdefgh", k=draw.randrange(14)))) for i in range(40)]
+    docs = [(i, " ".join(draw.choices("ABcdefgh", k=draw.randrange(60)))) for i in range(60)]
+    docs += [(100 + i, f"x {text} {text[::-1]} y") for i, text in items]
+    found = decontaminate.contamination(
+        spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"), 4, slack=2
+    )
+    for row in found.collect():
+        words = dict(docs)[row.doc_id].lower().split()
+        hit, named = set(), set()
+        for item_id, text in items:
+            own = text.split()
+            size = min(4, len(own))
+            windows = {tuple(own[at : at + size]) for at in range(len(own) - size + 1)} if own else set()
+            for at in range(len(words)):
+                if tuple(words[at : at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    named.add(str(item_id))
+        assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(named))
+        assert not named & set(row.near_ids)
+
+
+def test_passages_near_to_a_benchmark_item_are_found(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = [
+        (1, f"before {item.replace('one', 'one AND')} after"),
+        (2, item.replace("eight ", "")),
+        (3, item),
+        (4, "ten nine eight seven six five four three two one"),
+        (5, "one two three " + "far " * 20 + "four five six seven eight nine ten"),
+        (6, None),
+        (7, "eight eight eight"),
+    ]
+    items = spark.createDataFrame([(10, item), (11, None)], "item_id long, text string")
+    docs = spark.createDataFrame(docs, SCHEMA)
+    found = {row.doc_id: row for row in decontaminate.contamination(docs, items, slack=2).collect()}
+    assert [doc_id for doc_id, row in sorted(found.items()) if row.near_ids == ["10"]] == [1, 2]
+    assert [doc_id for doc_id, row in found.items() if row.contaminated] == [3]
+
+
 def test_benchmark_words_are_hit_in_repeated_rows_and_without_an_id(spark):
     item = "one two three four five six seven eight nine ten"
     rows = [(1, f"x {item}"), (1, f"x {item}"), (1, "other words"), (None, item), (None, "clean")]

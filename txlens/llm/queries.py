@@ -40,9 +40,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of each document that lie in ten-word passages of a benchmark item."""
+    """Words of each document in ten-word passages of a benchmark item, and the items that it holds nearly."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), window_words=10)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontaminate.contamination(docs, items, window_words=10, slack=2)
     return found.select(
         "doc_id",
         "n_words",
@@ -50,6 +51,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "n_items",
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "near_ids",
     )
 
 
