@@ -3,7 +3,9 @@
 Lines are compared as sets of character shingles, one from each character on.
 MinHash signatures, grouped into bands, bring lines together that probably
 share most shingles. Each line is first compared with two leaders of its bands,
-which joins large groups of near copies in linear time. What then shares a band
+which joins large groups of near copies in linear time. Lines that a crowded
+band then still holds apart are compared with more of its members, chosen at
+random, so that few are left beside a large group. What then shares a band
 and is still apart is compared pair by pair; only pairs that have one of their
 rarest shingles in common can be alike, so the others are never formed. Of each
 group of alike lines the first in the corpus stays.
@@ -22,6 +24,8 @@ from txlens.llm.staging import stage
 SHINGLE_CHARACTERS = 12
 BANDS, BAND_ROWS = 8, 2
 ROUNDING = 1e-6
+# How many members of a crowded band the others are compared with, and from which size on it is one.
+REPRESENTATIVES, CROWD = 16, 64
 # Lines are cut into pieces that overlap by a shingle, as finding a character takes time in proportion to its place.
 PIECE_CHARACTERS = 64
 PIECES = (
@@ -94,6 +98,9 @@ def groups_of_alike(lines: DataFrame, min_similarity: float) -> DataFrame:
     )
     pairs = led.select("key", F.explode(F.array("low", "high")).alias("other")).where("key != other")
     groups = connected_components(_verified(pairs, candidates, min_similarity))
+    met = stage(_verified(_with_representatives(led, groups), candidates, min_similarity), "links-in-crowds")
+    if not met.isEmpty():
+        groups = connected_components(groups.union(met))
     apart = stage(_still_apart(led, groups), "lines-apart")
     if apart.isEmpty():
         return groups
@@ -123,14 +130,35 @@ def _bands(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_representatives(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, other): each line of a crowded band with the band's representatives that are of other groups."""
+    members = stage(_grouped(led.where(F.col("members") > CROWD), groups), "crowds")
+    chosen = F.array(
+        *(
+            F.min_by(F.struct("key", "group"), F.xxhash64(F.lit(turn), "band", "key"))
+            for turn in range(REPRESENTATIVES)
+        )
+    )
+    mixed = members.groupBy("band").agg(chosen.alias("chosen"), F.min("group").alias("a"), F.max("group").alias("b"))
+    return (
+        members.join(mixed.where("a != b"), "band")
+        .select("key", "group", F.explode(F.array_distinct("chosen")).alias("other"))
+        .where("group != other.group")
+        .select("key", F.col("other.key").alias("other"))
+    )
+
+
+def _grouped(led: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, key, group); a line without links is a group of its own."""
+    return led.join(groups, F.col("key") == F.col("node"), "left").select(
+        "band", "key", F.coalesce("component", "key").alias("group")
+    )
+
+
 def _still_apart(led: DataFrame, groups: DataFrame) -> DataFrame:
     """(key, group) of lines that share a band with a line of another group they were not compared with."""
     # In a band of three, each line has met both others.
-    members = (
-        led.where("members > 3 AND key != low AND key != high")
-        .join(groups, F.col("key") == F.col("node"), "left")
-        .select("band", "key", F.coalesce("component", "key").alias("group"))
-    )
+    members = _grouped(led.where("members > 3 AND key != low AND key != high"), groups)
     mixed = members.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
     return members.join(mixed, "band", "left_semi").select("key", "group").distinct()
 
