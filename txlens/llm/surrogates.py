@@ -118,12 +118,12 @@ def surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """
     # Drawing takes far longer than reading, so it is spread over tasks however few bytes there are.
     tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    waiting = stage(entities.repartition(tasks, "kind", "value"), "entities")
+    waiting = stage(entities, "entities")
     real = waiting.select(F.col("value").alias("surrogate")).distinct()
     settled = None
     attempt = 0
     while True:
-        drawn = waiting.select("kind", "value", _surrogate(secret, attempt).alias("surrogate"))
+        drawn = waiting.repartition(tasks, "kind", "value").select("kind", "value", _surrogate(secret, attempt).alias("surrogate"))
         turn = F.row_number().over(Window.partitionBy("surrogate").orderBy("kind", "value"))
         taken = real if settled is None else real.union(settled.select("surrogate"))
         free = drawn.join(taken, "surrogate", "left_anti").withColumn("turn", turn).where("turn = 1")
