@@ -139,3 +139,16 @@ def test_a_snapshot_before_the_first_valid_row_is_empty(spark, scratch):
     out = os.path.join(scratch, "sales")
     stream.running_sales_by_region(stream.read_drops(spark, folder), out, os.path.join(scratch, "checkpoint"))
     assert stream.read_latest_snapshot(spark, out).collect() == []
+
+
+@pytest.mark.parametrize("per_batch", [1, 2, 3])
+def test_the_ledger_names_the_first_drop_whatever_the_batch_size(spark, scratch, per_batch):
+    folder, out = os.path.join(scratch, "again"), os.path.join(scratch, f"ledger-{per_batch}")
+    again, other = DROPS[0][2][0], DROPS[1][2]
+    # Later drops are larger files, which a task reads first.
+    for drop_id, rows in [(1, [again]), (2, [again, *other]), (3, [again] * 500 + other)]:
+        land(spark, folder, drop_id, t(f"2024-01-02 0{drop_id}:00:00"), rows)
+    stream.keep_ledger(stream.read_drops(spark, folder, per_batch), out, out + "-checkpoint")
+    found = [(r["user_id"], r["drop_id"], r["landed_at"]) for r in stream.read_ledger(spark, out).collect()]
+    first, second = t("2024-01-02 01:00:00"), t("2024-01-02 02:00:00")
+    assert_same_rows(found, [(1, 1, first), (4, 2, second), (5, 2, second), (6, 2, second)])
