@@ -49,6 +49,20 @@ def test_repeated_passages_match_brute_force(docs):
     assert len(found) == docs.count()
 
 
+def test_repeated_passages_do_not_depend_on_the_size_of_parts(spark, docs, monkeypatch):
+    def removed():
+        return sorted(map(tuple, repeats.remove_repeats(docs).collect()))
+
+    whole = removed()
+    sizes = []
+    deal_out = repeats._deal_out
+    monkeypatch.setattr(repeats, "_deal_out", lambda parts, shares: sizes.append(parts) or deal_out(parts, shares))
+    monkeypatch.setattr(repeats, "PART_BYTES", 1 << 12)
+    assert removed() == whole
+    octets = sum(len((row.text or "").encode()) for row in docs.collect())
+    assert octets / sizes[0] <= 1 << 12
+
+
 def test_simhash_groups_match_brute_force(docs):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
