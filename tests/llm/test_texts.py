@@ -97,6 +97,14 @@ def test_passages_near_to_a_benchmark_item_are_found(spark):
     assert [doc_id for doc_id, row in found.items() if row.contaminated] == [3]
 
 
+def test_near_passages_are_found_wherever_they_begin_in_an_item(spark):
+    words = [f"w{number}" for number in range(40)]
+    docs = [(at, " ".join(["x", *words[at : at + 5], "put", "in", *words[at + 5 : at + 10], "y"])) for at in range(31)]
+    items = spark.createDataFrame([(10, " ".join(words))], "item_id long, text string")
+    found = decontaminate.contamination(spark.createDataFrame(docs, SCHEMA), items, slack=2).collect()
+    assert {row.doc_id: (row.n_hit, row.near_ids) for row in found} == {at: (0, ["10"]) for at in range(31)}
+
+
 def test_benchmark_words_are_hit_in_repeated_rows_and_without_an_id(spark):
     item = "one two three four five six seven eight nine ten"
     rows = [(1, f"x {item}"), (1, f"x {item}"), (1, "other words"), (None, item), (None, "clean")]
