@@ -140,6 +140,27 @@ def test_alike_lines_are_found_in_a_family_with_one_frame(spark):
     check_groups_of_lines(spark, texts)
 
 
+def test_lines_with_only_a_passage_in_common_are_seldom_compared(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def words(size):
+        return "".join(draw.choice("abcdefghijklmnop ") for _ in range(size))
+
+    passage = words(200)
+    texts = [f"{words(90)}{passage}" for _ in range(200)]
+    compared, stage = [], lines.stage
+
+    def counted(df, label):
+        staged = stage(df, label)
+        if label == "line-pairs":
+            compared.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(lines, "stage", counted)
+    check_groups_of_lines(spark, texts + [f"{texts[0]}!"])
+    assert max(compared) < 3000, compared
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centers = draw.normal(size=(6, 12))
