@@ -32,6 +32,18 @@ def test_pieces_equal_the_models_own_and_decode_to_the_text(docs):
         assert row.decoded == (row.text or "")
 
 
+def test_pieces_are_decoded_without_python_and_with_broken_characters_replaced(spark):
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(5)
+    # Made-up tokens, whose bytes seldom make whole characters.
+    rows = [(draw.choices(model.byte_ids.tolist() + model.ids[:50].tolist(), k=size),) for size in range(60)]
+    decoded = pieces.decode(spark.createDataFrame(rows, "tokens array<int>"), model)
+    for row in decoded.collect():
+        octets = b"".join(model.surfaces[token] for token in row.tokens)
+        assert row.text == octets.decode("utf-8", "replace").removeprefix(" ")
+    assert "Python" not in decoded._jdf.queryExecution().toString()
+
+
 def test_benchmark_words_are_hit(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = [
