@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows
+from txlens.streaming import alerts
 from txlens.streaming import drops as stream
 
 
@@ -152,3 +153,20 @@ def test_the_ledger_names_the_first_drop_whatever_the_batch_size(spark, scratch,
     found = [(r["user_id"], r["drop_id"], r["landed_at"]) for r in stream.read_ledger(spark, out).collect()]
     first, second = t("2024-01-02 01:00:00"), t("2024-01-02 02:00:00")
     assert_same_rows(found, [(1, 1, first), (4, 2, second), (5, 2, second), (6, 2, second)])
+
+
+def test_alerts_keep_to_the_streams_few_shuffle_partitions(spark, scratch, landing, monkeypatch):
+    used = []
+
+    def write(rows, *args, **options):
+        used.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stream._write_partition(rows, *args, **options)
+
+    monkeypatch.setattr(alerts, "_write_partition", write)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        alerts.alert_outages(stream.read_drops(spark, landing, 2), f"{scratch}/out", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [str(stream.STREAM_PARTITIONS)] * 2

@@ -46,10 +46,11 @@ def alert_outages(
     extend nor end an alert. ``newly_raised`` marks the one row in which an
     alert is first reported.
     """
-    spark = drops.sparkSession
     delay = int(delay_hours * HOUR)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own session, whose few shuffle partitions suit the few rows of the state.
+        spark = batch.sparkSession
         state = spark.createDataFrame([], STATE_SCHEMA)
         if batch_id > 0:
             state = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/{BATCH}={batch_id - 1}")
